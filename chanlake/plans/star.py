@@ -88,3 +88,74 @@ def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     version_dir = build_star(spark, inputs.raw_rows(spark, tables_dir),
                              inputs.catalog(spark, tables_dir), root)
     return star_row_counts(spark, version_dir)
+
+
+# DuckDB statements of the same tables, over views named like the input
+# tables; the tests compare the jobs with them.
+
+# ISO-8601 text to a UTC timestamp without zone; no offset means UTC.
+_UTC_SQL = ("timezone('UTC', try_cast(CASE WHEN regexp_matches({c}, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') "
+            "THEN {c} ELSE {c} || '+00:00' END AS TIMESTAMPTZ))")
+# A payload field as int when it is an integer or integer text.
+_METRIC_SQL = ("CASE WHEN json_valid(raw_data) AND regexp_full_match("
+               "json_extract_string(raw_data, '$.{f}'), '[+-]?[0-9]+') "
+               "THEN try_cast(json_extract_string(raw_data, '$.{f}') AS INTEGER) END")
+
+RAW_ROWS_SQL = f"""
+SELECT message_id, channel_name,
+       {_UTC_SQL.format(c='message_date')} AS message_date,
+       message_text, has_image, image_path,
+       {_UTC_SQL.format(c='scraped_at')} AS scraped_at,
+       coalesce(raw, '{{}}') AS raw_data
+FROM lake_messages
+"""
+
+STAGED_MESSAGES_SQL = f"""
+SELECT message_id, channel_name, message_date, message_text, has_image, image_path, scraped_at,
+       CAST(date_trunc('day', message_date) AS TIMESTAMP) AS message_day,
+       CAST(hour(message_date) AS INTEGER) AS message_hour,
+       CAST(length(message_text) AS INTEGER) AS text_length,
+       {_METRIC_SQL.format(f='views')} AS views,
+       {_METRIC_SQL.format(f='forwards')} AS forwards
+FROM ({RAW_ROWS_SQL}) raw
+WHERE message_id IS NOT NULL
+"""
+
+CHANNEL_DIMENSION_SQL = f"""
+WITH stats AS (
+  SELECT channel_name, min(message_date) AS first_post_date, max(message_date) AS last_post_date,
+         CAST(count(*) AS BIGINT) AS total_posts,
+         CAST(sum(CAST(has_image AS INTEGER)) AS BIGINT) AS total_images
+  FROM ({STAGED_MESSAGES_SQL}) stg GROUP BY channel_name)
+SELECT CAST(row_number() OVER (ORDER BY s.channel_name ASC NULLS LAST) AS BIGINT) AS channel_key,
+       s.channel_name, coalesce(c.channel_type, 'Other') AS channel_type,
+       first_post_date, last_post_date, total_posts, total_images
+FROM stats s LEFT JOIN channel_catalog c ON c.channel_name = s.channel_name
+"""
+
+DATE_DIMENSION_SQL = f"""
+WITH days AS (SELECT DISTINCT message_day AS full_date FROM ({STAGED_MESSAGES_SQL}) stg)
+SELECT CAST(row_number() OVER (ORDER BY full_date ASC NULLS LAST) AS BIGINT) AS date_key,
+       full_date,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(month(full_date) AS INTEGER) AS month,
+       CAST(day(full_date) AS INTEGER) AS day, CAST(weekofyear(full_date) AS INTEGER) AS week_of_year,
+       CAST(dayofweek(full_date) AS INTEGER) AS day_of_week,
+       rpad(dayname(full_date), 9, ' ') AS day_name, rpad(monthname(full_date), 9, ' ') AS month_name,
+       coalesce(dayofweek(full_date) IN (0, 6), false) AS is_weekend
+FROM days
+"""
+
+MESSAGE_FACT_SQL = f"""
+SELECT m.message_id, c.channel_key, d.date_key, m.channel_name, m.message_date, m.message_text,
+       m.text_length, m.has_image, m.image_path, m.views, m.forwards, m.scraped_at
+FROM ({STAGED_MESSAGES_SQL}) m
+LEFT JOIN ({CHANNEL_DIMENSION_SQL}) c ON m.channel_name = c.channel_name
+LEFT JOIN ({DATE_DIMENSION_SQL}) d ON m.message_day = d.full_date
+"""
+
+STAR_ROW_COUNTS_SQL = f"""
+SELECT 'stg_messages' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({STAGED_MESSAGES_SQL}) a
+UNION ALL SELECT 'dim_channels', CAST(count(*) AS BIGINT) FROM ({CHANNEL_DIMENSION_SQL}) b
+UNION ALL SELECT 'dim_dates', CAST(count(*) AS BIGINT) FROM ({DATE_DIMENSION_SQL}) c
+UNION ALL SELECT 'fct_messages', CAST(count(*) AS BIGINT) FROM ({MESSAGE_FACT_SQL}) d
+"""
