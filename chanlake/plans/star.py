@@ -94,7 +94,7 @@ def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 # tables; the tests compare the jobs with them.
 
 # ISO-8601 text to a UTC timestamp without zone; no offset means UTC.
-_UTC_SQL = ("timezone('UTC', try_cast(CASE WHEN regexp_matches({c}, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') "
+UTC_TIMESTAMP_SQL = ("timezone('UTC', try_cast(CASE WHEN regexp_matches({c}, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') "
             "THEN {c} ELSE {c} || '+00:00' END AS TIMESTAMPTZ))")
 # A payload field as int when it is an integer or integer text.
 _METRIC_SQL = ("CASE WHEN json_valid(raw_data) AND regexp_full_match("
@@ -103,9 +103,9 @@ _METRIC_SQL = ("CASE WHEN json_valid(raw_data) AND regexp_full_match("
 
 RAW_ROWS_SQL = f"""
 SELECT message_id, channel_name,
-       {_UTC_SQL.format(c='message_date')} AS message_date,
+       {UTC_TIMESTAMP_SQL.format(c='message_date')} AS message_date,
        message_text, has_image, image_path,
-       {_UTC_SQL.format(c='scraped_at')} AS scraped_at,
+       {UTC_TIMESTAMP_SQL.format(c='scraped_at')} AS scraped_at,
        coalesce(raw, '{{}}') AS raw_data
 FROM lake_messages
 """
