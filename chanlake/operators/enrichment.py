@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chanlake.config import (NO_DETECTION_CLASS, PERSON_CLASS, PRODUCT_DISPLAY,
                              PROMOTIONAL, UNCLEAR)
@@ -72,7 +73,12 @@ def detection_rows(images: DataFrame, runs: DataFrame, classes: DataFrame) -> Da
     'product_display').  An image with no boxes gives one row ('none', 0.0,
     'unclear').  Images whose latest attempt failed give no rows.
     """
-    joined = attempts_with_boxes(images, latest_attempts(runs)) \
+    return detection_rows_from_latest(images, latest_attempts(runs), classes)
+
+
+def detection_rows_from_latest(images: DataFrame, latest: DataFrame, classes: DataFrame) -> DataFrame:
+    """detection_rows for attempts already reduced to the latest per image."""
+    joined = attempts_with_boxes(images, latest) \
         .where(F.col("latest.error").isNull() & F.col("latest.boxes").isNotNull())
     with_map = joined.select("*", class_lookup(classes).alias("_classes"))
     names = F.transform(F.col("latest.boxes"), lambda b: F.col("_classes")[b["class_id"]])
@@ -124,3 +130,58 @@ def with_load_columns(rows: DataFrame, base: int) -> DataFrame:
 
     return with_row_ids(rows, base).withColumn("created_at", F.current_timestamp()) \
         .select(*DETECTION_COLUMNS)
+
+
+DETECTIONS = T.StructType([
+    T.StructField("image_path", T.StringType()),
+    T.StructField("boxes", T.ArrayType(T.StructType([
+        T.StructField("class_id", T.IntegerType()),
+        T.StructField("confidence", T.FloatType())]))),
+    T.StructField("error", T.StringType()),
+])
+
+
+def _detector_runner(detector_factory):
+    """mapInPandas function applying a detector to every image of a task.
+
+    detector_factory() is called once per task (so model weights load once
+    per task, not once per image) and returns a callable taking the image
+    bytes and returning [(class_id, confidence), ...] in the detector's
+    order.  An image whose detection raises gets error text and NULL boxes.
+    """
+    def run(batches):
+        import pandas as pd
+
+        detector = detector_factory()
+        for pdf in batches:
+            boxes, errors = [], []
+            for content in pdf["content"]:
+                try:
+                    found = detector(bytes(content) if content is not None else b"")
+                    boxes.append([{"class_id": int(c), "confidence": float(p)} for c, p in found])
+                    errors.append(None)
+                except Exception as exc:
+                    boxes.append(None)
+                    errors.append(f"{type(exc).__name__}: {exc}"[:1000])
+            yield pd.DataFrame({"image_path": pdf["image_path"], "boxes": boxes, "error": errors})
+
+    return run
+
+
+def detect_objects(image_files: DataFrame, detector_factory) -> DataFrame:
+    """Run a detector over every scanned image: (image_path, boxes, error) per image."""
+    scanned = image_files.where(is_scanned_image(F.col("path"))).select(
+        normalize_path(F.col("path")).alias("image_path"), "content")
+    return scanned.mapInPandas(_detector_runner(detector_factory), DETECTIONS)
+
+
+def boxes_to_rows(images_with_boxes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Detection rows from (message_id, channel_name, image_path, boxes) rows.
+
+    The enrichment rules of detection_rows applied to boxes from any source.
+    """
+    latest = images_with_boxes.select(
+        "image_path", F.struct(F.lit(None).cast("long").alias("run_id"), F.col("boxes"),
+                               F.lit(None).cast("string").alias("error")).alias("latest"))
+    images = images_with_boxes.select("image_path", "channel_name", "message_id")
+    return detection_rows_from_latest(images, latest, classes)

@@ -1,0 +1,74 @@
+"""Micro-batch sinks: idempotent appends and keyed upserts into Parquet tables."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chanlake.sources.tables import current_snapshot, path_exists, publish_snapshot, read_written
+
+TABLE = "table"
+LEDGER = "_batches"
+DATA = "data"
+
+
+def append_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
+                 with_ids: bool = True) -> None:
+    """Append one micro-batch exactly once.
+
+    The rows go to their own 'batch_id=<n>' folder, overwritten if the batch
+    is replayed, and a ledger row (batch, rows, largest id) marks the batch
+    committed.  Ids continue above the largest id of earlier batches, so a
+    replay assigns the same ids.
+    """
+    from chanlake.operators.loading import with_row_ids
+
+    ledger_path = f"{root}/{LEDGER}"
+    base = 0
+    if path_exists(spark, ledger_path):
+        prior = spark.read.parquet(ledger_path).where(F.col("batch_id") < batch_id)
+        base = int(prior.agg(F.max("max_id")).first()[0] or 0)
+    rows = with_row_ids(batch, base) if with_ids else batch
+    data_path = f"{root}/{DATA}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(data_path)
+    written = spark.read.parquet(data_path)
+    summary = written.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")) if with_ids \
+        else written.agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("bigint").alias("max_id"))
+    summary.select(F.lit(batch_id).cast("long").alias("batch_id"), "rows", "max_id") \
+        .coalesce(1).write.mode("overwrite").parquet(f"{ledger_path}/batch={batch_id}")
+
+
+def read_appended(spark: SparkSession, root: str) -> DataFrame | None:
+    """Rows of every committed micro-batch."""
+    ledger_path = f"{root}/{LEDGER}"
+    if not path_exists(spark, ledger_path):
+        return None
+    batches = spark.read.parquet(ledger_path).select("batch_id").distinct()
+    data = spark.read.parquet(f"{root}/{DATA}")
+    return data.join(F.broadcast(batches), "batch_id", "left_semi").drop("batch_id")
+
+
+def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str]) -> str:
+    """Replace every row whose key occurs in updates by the update rows.
+
+    Keys compare NULL equal to NULL.  The merged table is written as a new
+    version and published at once, so readers never see a half-merged
+    table and a replayed micro-batch applies the same change again.
+    """
+    current = current_snapshot(spark, root)
+    if current is None:
+        merged = updates
+    else:
+        old = read_written(spark, f"{current}/{TABLE}")
+        changed = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys]).distinct()
+        cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(changed[f"_u_{k}"]) for k in keys])
+        merged = old.join(changed, cond, "left_anti").unionByName(updates)
+    return publish_snapshot(spark, root, {
+        TABLE: lambda d: merged.write.mode("overwrite").parquet(f"{d}/{TABLE}")})
+
+
+def read_upserted(spark: SparkSession, root: str) -> DataFrame | None:
+    current = current_snapshot(spark, root)
+    return read_written(spark, f"{current}/{TABLE}") if current else None
