@@ -20,8 +20,14 @@ def integer_or_null(json_value_text: Column) -> Column:
 
 
 def metric_texts(raw: Column, fields=METRIC_FIELDS) -> Column:
-    """Top-level payload fields as text, parsed in one pass (a generator)."""
-    return F.json_tuple(raw, *fields)
+    """Top-level payload fields as text, parsed in one pass.
+
+    A struct of string fields: a JSON value of any type arrives as its text
+    (numbers as written, strings unquoted); JSON null, a missing key, '{}'
+    or text that is not a JSON object give NULL fields.
+    """
+    schema = ", ".join(f"`{f}` STRING" for f in fields)
+    return F.from_json(raw, schema, {"mode": "PERMISSIVE"})
 
 
 def payload_variant(raw: Column) -> Column:

@@ -1,0 +1,21 @@
+"""Broadcasting a join side only when its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast to every task; beyond it joins shuffle both sides.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """df with a broadcast hint when it has at most max_rows rows, else df unchanged.
+
+    The check counts at most max_rows + 1 rows, so it stays cheap for a
+    large input.  A broadcast side keeps the other (large) side from being
+    shuffled; a side over the bound goes through a shuffle join, where
+    adaptive execution can still split skewed keys.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -8,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 with an optional 1-6 digit fraction and a zone offset or 'Z'.
-ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 # A trailing zone designator: Z, +hh:mm, +hhmm or +hh.
 _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
@@ -17,14 +15,12 @@ _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 text to a UTC instant; text without an offset is taken as UTC.
 
-    NULL or unparseable text gives NULL instead of failing the job.
+    NULL or unparseable text gives NULL instead of failing the job.  Text
+    without a zone gets 'Z' appended, so the session time zone never
+    matters; the parse itself is Spark's native timestamp cast.
     """
     zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.coalesce(
-        F.try_to_timestamp(zoned, F.lit(ISO_FORMAT)),
-        F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XX")),
-        F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]X")),
-    )
+    return zoned.try_cast("timestamp")
 
 
 def utc_wall_clock(instant: Column) -> Column:

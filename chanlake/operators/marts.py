@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chanlake.functions.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 from chanlake.functions.ordinals import consecutive_keys, text_prefix_bucket, year_bucket
 from chanlake.schemas import DIM_CHANNELS_COLUMNS, DIM_DATES_COLUMNS, FCT_COLUMNS
 
@@ -65,10 +66,18 @@ def dim_dates(stg: DataFrame) -> DataFrame:
         .select(*DIM_DATES_COLUMNS)
 
 
-def fct_messages(stg: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
-    """Every staged row with its channel and date keys (NULL never matches)."""
-    ck = channels.select(F.col("channel_name").alias("_ck_name"), "channel_key")
-    dk = dates.select(F.col("full_date").alias("_dk_day"), "date_key")
+def fct_messages(stg: DataFrame, channels: DataFrame, dates: DataFrame,
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Every staged row with its channel and date keys (NULL never matches).
+
+    Each dimension is broadcast when its row count is within
+    max_broadcast_rows, so the staged rows are joined where they lie and
+    never shuffled; a larger dimension falls back to a shuffle join.
+    """
+    ck = broadcast_if_small(channels.select(F.col("channel_name").alias("_ck_name"), "channel_key"),
+                            max_broadcast_rows)
+    dk = broadcast_if_small(dates.select(F.col("full_date").alias("_dk_day"), "date_key"),
+                            max_broadcast_rows)
     joined = (stg.join(ck, stg["channel_name"] == ck["_ck_name"], "left")
               .join(dk, F.col("message_day") == dk["_dk_day"], "left"))
     return joined.select(*FCT_COLUMNS)

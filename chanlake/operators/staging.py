@@ -19,7 +19,8 @@ def stage_messages(raw: DataFrame) -> DataFrame:
     payload's top-level values as int when they are integers or integer text.
     """
     with_metrics = (raw.where(F.col("message_id").isNotNull())
-                    .select("*", metric_texts(F.col("raw_data")).alias("_views", "_forwards")))
+                    .select("*", metric_texts(F.col("raw_data")).alias("_m"))
+                    .select("*", F.col("_m.views").alias("_views"), F.col("_m.forwards").alias("_forwards")))
     return with_metrics.select(
         "message_id", "channel_name", "message_date", "message_text", "has_image",
         "image_path", "scraped_at",
