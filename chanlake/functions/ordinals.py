@@ -48,3 +48,28 @@ def consecutive_keys(df: DataFrame, order_col: str, key_name: str, bucket: Colum
     return joined.select(
         (offsets["_offset"] + F.col("_local")).cast("bigint").alias(key_name),
         *[ranked[c] for c in df.columns])
+
+
+def ordered_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Number all rows 1..n in a total order, without a single-task window.
+
+    The rows are range-partitioned and sorted across tasks, then saved with
+    checkpoint() (below the shared checkpoint folder) so that partition
+    numbers and row order are fixed.  Each row's position is the number of
+    rows in earlier partitions plus its index inside its own partition; only
+    the per-partition counts (one row per partition) are summed in one task.
+    """
+    from chanlake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    stable = df.orderBy(*order).checkpoint(eager=True)
+    tagged = stable.select("*", F.spark_partition_id().alias("_pid"),
+                           F.monotonically_increasing_id().alias("_mid"))
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return tagged.join(F.broadcast(offsets), "_pid").select(
+        (F.col("_offset") + local + 1).cast("int").alias(name), *df.columns)

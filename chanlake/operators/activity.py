@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chanlake.config import DEFAULT_NOW
 from chanlake.functions.patterns import contains_pattern, matches
+from chanlake.functions.sizing import broadcast_if_small
 from chanlake.functions.timestamps import instant_literal, utc_wall_clock
 from chanlake.operators.marts import calendar_attributes
 
@@ -32,7 +33,7 @@ def channel_hourly_profile(stg: DataFrame) -> DataFrame:
 
 def weekday_profile(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Posting volume by day of week, with the date dimension's weekend flag."""
-    joined = fact.join(dates, "date_key", "inner")
+    joined = fact.join(broadcast_if_small(dates), "date_key", "inner")
     return joined.groupBy("day_of_week", "day_name", "is_weekend").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_if(F.col("has_image")).alias("images"),
@@ -86,7 +87,7 @@ def filled_calendar(stg: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
 
 def keyword_daily_trend(fact: DataFrame, dates: DataFrame, q: str) -> DataFrame:
     """Per channel and day: fact rows matching the search pattern, and all rows."""
-    joined = fact.join(dates.select("date_key", "full_date"), "date_key", "inner")
+    joined = fact.join(broadcast_if_small(dates.select("date_key", "full_date")), "date_key", "inner")
     hit = matches(F.col("message_text"), contains_pattern(q))
     return (joined.groupBy("channel_name", "full_date")
             .agg(F.count_if(hit).alias("matches"), F.count(F.lit(1)).alias("posts"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chanlake.functions.timestamps import utc_day, utc_month_start
+from chanlake.functions.timestamps import utc_month_start
 from chanlake.schemas import STG_COLUMNS
 
 MESSAGE_KEY = ["channel_name", "message_id"]
@@ -164,20 +164,20 @@ def text_length_stats(current: DataFrame) -> DataFrame:
 def channel_posting_gaps(current: DataFrame) -> DataFrame:
     """Largest gap between consecutive posts per channel and where it starts.
 
-    Consecutive gaps are found inside each (channel, UTC day) bucket, and
-    between the last post of one active day and the first of the next, from
-    per-day bounds.  Every window therefore holds one channel-day of posts or
-    one channel's daily bounds, never all posts of a channel.
+    Consecutive gaps are found inside each (channel, UTC hour) bucket, and
+    between the last post of one active hour and the first of the next, from
+    per-hour bounds.  Every window therefore holds one channel-hour of posts
+    or one channel's hourly bounds, never all posts of a busy channel.
     """
     posts = (current.where(F.col("message_date").isNotNull() & F.col("channel_name").isNotNull())
              .select("channel_name", F.col("message_date").alias("ts"),
-                     utc_day(F.col("message_date")).alias("_day")))
-    in_day = Window.partitionBy("channel_name", "_day").orderBy("ts")
+                     F.date_trunc("hour", F.col("message_date")).alias("_hour")))
+    in_hour = Window.partitionBy("channel_name", "_hour").orderBy("ts")
     within = posts.select(
-        "channel_name", F.lag("ts").over(in_day).alias("start"), F.col("ts").alias("end")) \
+        "channel_name", F.lag("ts").over(in_hour).alias("start"), F.col("ts").alias("end")) \
         .where(F.col("start").isNotNull())
-    bounds = posts.groupBy("channel_name", "_day").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
-    across_w = Window.partitionBy("channel_name").orderBy("_day")
+    bounds = posts.groupBy("channel_name", "_hour").agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    across_w = Window.partitionBy("channel_name").orderBy("_hour")
     across = bounds.select("channel_name", F.lag("last").over(across_w).alias("start"),
                            F.col("first").alias("end")).where(F.col("start").isNotNull())
     gaps = within.unionByName(across).select(
