@@ -57,6 +57,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size, modification time) of every file below path (or of path itself)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return out
+
+
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file under a temporary name, then rename it into place."""
     fs, hpath = _fs(spark, path)

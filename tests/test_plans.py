@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from chanlake.operators import ingest
+from chanlake.operators import ingest, marts
 from chanlake.plans import activity, enrichment, history, inputs, reports
 from tests.conftest import tables_dir
 
@@ -19,8 +19,15 @@ def read_schemas(df) -> list[str]:
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
 
 
+def _lazy_star(spark, folder):
+    stg = inputs.staged_from_lake(spark, folder)
+    channels = marts.dim_channels(stg, inputs.catalog(spark, folder))
+    dates = marts.dim_dates(stg)
+    return stg, channels, dates, marts.fct_messages(stg, channels, dates)
+
+
 def test_fact_joins_broadcast_dimensions(spark):
-    fact = inputs.star(spark, tables_dir("sf0.001")).fact
+    fact = _lazy_star(spark, tables_dir("sf0.001"))[3]
     plan = plan_of(fact)
     assert plan.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in plan
@@ -42,14 +49,14 @@ def test_scrape_window_limits_before_the_shuffle(spark):
 
 def test_scans_read_only_needed_columns(spark):
     df = reports.list_channels(spark, tables_dir("sf0.001"))
-    for schema in read_schemas(inputs.star(spark, tables_dir("sf0.001")).channels):
+    for schema in read_schemas(_lazy_star(spark, tables_dir("sf0.001"))[1]):
         assert "raw" not in schema and "message_text" not in schema
     assert df.count() > 0
 
 
 def test_no_python_in_warehouse_queries(spark):
     folder = tables_dir("sf0.001")
-    for df in (inputs.staged(spark, folder), inputs.star(spark, folder).fact,
+    for df in (inputs.staged_from_lake(spark, folder), _lazy_star(spark, folder)[3],
                enrichment.detections(spark, folder), history.current(spark, folder),
                activity.channel_daily_activity(spark, folder)):
         plan = plan_of(df)
