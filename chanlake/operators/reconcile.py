@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.functions.paths import canonical_image_path
+from chanlake.functions.timestamps import instant_literal
 
 
 def missing_images(current: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -65,3 +66,46 @@ def confidence_histogram(detections: DataFrame) -> DataFrame:
     tenth = F.least(F.floor(F.col("confidence_score") * 10), F.lit(9))
     return real.groupBy("detected_class", (tenth / F.lit(10.0)).cast("double").alias("bucket")) \
         .agg(F.count(F.lit(1)).alias("detections"))
+
+
+def tracked_channel_freshness(raw_rows: DataFrame, catalog: DataFrame, now, max_age_days: int = 30) -> DataFrame:
+    """Scrape health of every tracked channel: last post, last scrape and status.
+
+    status is 'never_scraped' without lake rows, 'stale' when the last scrape
+    is more than max_age_days before now, else 'fresh'.  The lake is reduced
+    to one row per channel before it meets the registry.
+    """
+    stats = raw_rows.where(F.col("channel_name").isNotNull()).groupBy("channel_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.max("message_date").alias("last_post_date"),
+        F.max("scraped_at").alias("last_scraped_at"))
+    tracked = catalog.where(F.col("tracked")).select("channel_name", "channel_type")
+    joined = tracked.join(stats, "channel_name", "left")
+    age = F.floor((F.unix_micros(instant_literal(now)) - F.unix_micros("last_scraped_at"))
+                  / F.lit(86_400_000_000)).cast("int")
+    status = (F.when(F.col("last_scraped_at").isNull(), F.lit("never_scraped"))
+              .when(age > max_age_days, F.lit("stale")).otherwise(F.lit("fresh")))
+    return joined.select("channel_name", "channel_type",
+                         F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+                         "last_post_date", "last_scraped_at", age.alias("days_since_scrape"),
+                         status.alias("status"))
+
+
+def photo_enrichment_coverage(current: DataFrame, inventory: DataFrame, categories: DataFrame,
+                              failures: DataFrame) -> DataFrame:
+    """Per UTC post day: photo messages, those with an image file, enriched and failed.
+
+    The image side is one row per image path (file, enriched, failed flags),
+    joined once to the photo messages' canonical paths.
+    """
+    status = (inventory.select("image_path")
+              .join(categories.select("image_path", F.lit(True).alias("_enriched")), "image_path", "left")
+              .join(failures.select("image_path", F.lit(True).alias("_failed")), "image_path", "left"))
+    photos = current.where(F.col("has_image") & F.col("channel_name").isNotNull()).select(
+        "message_day", canonical_image_path(F.col("channel_name"), F.col("message_id")).alias("image_path"))
+    joined = photos.join(status.withColumn("_file", F.lit(True)), "image_path", "left")
+    return joined.groupBy("message_day").agg(
+        F.count(F.lit(1)).alias("photos"),
+        F.count_if(F.coalesce("_file", F.lit(False))).alias("with_file"),
+        F.count_if(F.coalesce("_enriched", F.lit(False))).alias("enriched"),
+        F.count_if(F.coalesce("_failed", F.lit(False))).alias("failed"))

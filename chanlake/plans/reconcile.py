@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chanlake.config import DEFAULT_NOW
 from chanlake.operators import reconcile
 from chanlake.plans import enrichment, history, inputs
-from chanlake.plans.enrichment import IMAGE_INVENTORY_SQL, PER_IMAGE_CATEGORY_SQL
+from chanlake.plans.enrichment import FAILED_IMAGES_SQL, IMAGE_INVENTORY_SQL, PER_IMAGE_CATEGORY_SQL
 from chanlake.plans.history import CURRENT_MESSAGES_SQL
+from chanlake.plans.star import RAW_ROWS_SQL
 
 
 def missing_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,3 +55,43 @@ SELECT c.channel_name, c.message_id, c.message_date, c.views, c.has_image, p.ima
 FROM ({CURRENT_MESSAGES_SQL}) c JOIN ({PER_IMAGE_CATEGORY_SQL}) p
   ON c.channel_name = p.channel_name AND c.message_id = p.message_id
 """
+
+
+def tracked_channel_freshness(spark: SparkSession, tables_dir: str, max_age_days: int = 30) -> DataFrame:
+    """Tracked channels with their last post and scrape, and whether scraping looks stale."""
+    return reconcile.tracked_channel_freshness(inputs.raw_rows(spark, tables_dir),
+                                               inputs.catalog(spark, tables_dir), DEFAULT_NOW, max_age_days)
+
+
+def photo_enrichment_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per post day: photo messages, how many have a file, were enriched, or failed."""
+    return reconcile.photo_enrichment_coverage(
+        history.current(spark, tables_dir), enrichment.image_inventory(spark, tables_dir),
+        enrichment.per_image_category(spark, tables_dir), enrichment.failed_images(spark, tables_dir))
+
+
+TRACKED_CHANNEL_FRESHNESS_SQL = f"""
+WITH s AS (SELECT channel_name, count(*) AS records, max(message_date) AS last_post_date,
+                  max(scraped_at) AS last_scraped_at
+           FROM ({RAW_ROWS_SQL}) r WHERE channel_name IS NOT NULL GROUP BY 1),
+j AS (SELECT c.channel_name, c.channel_type, CAST(coalesce(s.records, 0) AS BIGINT) AS records,
+             s.last_post_date, s.last_scraped_at,
+             CAST(floor((epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(s.last_scraped_at)) / 86400000000)
+                  AS INTEGER) AS days_since_scrape
+      FROM channel_catalog c LEFT JOIN s ON s.channel_name = c.channel_name WHERE c.tracked)
+SELECT *, CASE WHEN last_scraped_at IS NULL THEN 'never_scraped'
+               WHEN days_since_scrape > 30 THEN 'stale' ELSE 'fresh' END AS status FROM j
+"""
+
+PHOTO_ENRICHMENT_COVERAGE_SQL = f"""
+WITH c AS ({CURRENT_MESSAGES_SQL}), i AS ({IMAGE_INVENTORY_SQL}), p AS ({PER_IMAGE_CATEGORY_SQL}),
+     f AS ({FAILED_IMAGES_SQL}),
+photos AS (SELECT message_day,
+                  'data/raw/images/' || channel_name || '/' || CAST(message_id AS VARCHAR) || '.jpg' AS image_path
+           FROM c WHERE has_image AND channel_name IS NOT NULL)
+SELECT message_day, CAST(count(*) AS BIGINT) AS photos,
+       CAST(count(*) FILTER (WHERE photos.image_path IN (SELECT image_path FROM i)) AS BIGINT) AS with_file,
+       CAST(count(*) FILTER (WHERE photos.image_path IN (SELECT image_path FROM p)) AS BIGINT) AS enriched,
+       CAST(count(*) FILTER (WHERE photos.image_path IN (SELECT image_path FROM f)) AS BIGINT) AS failed
+FROM photos GROUP BY message_day
+"""

@@ -70,54 +70,37 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return out
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file under a temporary name, then rename it into place."""
-    fs, hpath = _fs(spark, path)
-    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    if not fs.rename(tmp, hpath):
-        raise OSError(f"could not publish {path}")
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
-CURRENT_POINTER = "_CURRENT"
+PUBLISHED_MARKER = "_PUBLISHED"
 
 
 def publish_snapshot(spark: SparkSession, root: str, tables: dict[str, callable]) -> str:
-    """Write a set of tables as one new version and switch readers to it at once.
+    """Write a set of tables as one new version and make it current at once.
 
     tables maps a table name to a function(version_dir) that writes it there
-    (so later tables can read earlier ones).  The version becomes visible
-    only when every table is written: the '_CURRENT' pointer is replaced by
-    one rename, so a reader sees either all old or all new tables.
+    (so later tables can read earlier ones).  Only after every table is
+    written does the version get its '_PUBLISHED' marker; readers take the
+    newest marked version, so they see either all old or all new tables.
+    Creating one small file is atomic on HDFS and on object stores alike,
+    and nothing is renamed or deleted.  Returns the version folder.
     """
-    version = f"v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     version_dir = f"{root.rstrip('/')}/{version}"
     for _, write in tables.items():
         write(version_dir)
-    write_text_atomically(spark, f"{root.rstrip('/')}/{CURRENT_POINTER}", version)
+    fs, marker = _fs(spark, f"{version_dir}/{PUBLISHED_MARKER}")
+    fs.create(marker, False).close()
     return version_dir
 
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Folder of the published version, or None before the first publish."""
-    version = read_text(spark, f"{root.rstrip('/')}/{CURRENT_POINTER}")
-    return f"{root.rstrip('/')}/{version.strip()}" if version else None
+    """Folder of the newest published version, or None before the first publish."""
+    fs, hroot = _fs(spark, root.rstrip("/"))
+    if not fs.exists(hroot):
+        return None
+    versions = sorted(
+        (st.getPath().getName() for st in fs.listStatus(hroot) if st.isDirectory()), reverse=True)
+    for name in versions:
+        if name.startswith("v") and fs.exists(
+                spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/{PUBLISHED_MARKER}")):
+            return f"{root.rstrip('/')}/{name}"
+    return None
