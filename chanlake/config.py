@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-# The reference clock used by date checks when no other time is given.
+# The clock date checks compare against when no other time is given.
 DEFAULT_NOW = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 # Row limits of the analytical queries: defaults and the largest allowed value.
