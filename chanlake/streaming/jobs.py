@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlake.functions.sizing import broadcast_if_small
 from chanlake.operators import enrichment
 from chanlake.operators.history import MESSAGE_KEY
 from chanlake.operators.loading import earliest_per_message, lake_to_raw, with_row_ids
@@ -116,7 +117,7 @@ def image_enrichment_stream(attempts: DataFrame, images: DataFrame, classes: Dat
 
     def write(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("image_path").distinct()
-        scoped = images.join(touched, "image_path", "left_semi")
+        scoped = images.join(broadcast_if_small(touched), "image_path", "left_semi")
         rows = enrichment.detection_rows_from_latest(scoped, batch, classes)
         current = sinks.read_upserted(spark, root)
         base = 0 if current is None else int(current.agg(F.max("id")).first()[0] or 0)
