@@ -159,3 +159,10 @@ UNION ALL SELECT 'dim_channels', CAST(count(*) AS BIGINT) FROM ({CHANNEL_DIMENSI
 UNION ALL SELECT 'dim_dates', CAST(count(*) AS BIGINT) FROM ({DATE_DIMENSION_SQL}) c
 UNION ALL SELECT 'fct_messages', CAST(count(*) AS BIGINT) FROM ({MESSAGE_FACT_SQL}) d
 """
+
+
+def register_star_views(spark: SparkSession, version_dir: str) -> list[str]:
+    """Publish a star version as temporary views for SQL users; returns their names."""
+    for name in STAR_TABLES:
+        read_written(spark, f"{version_dir}/{name}").createOrReplaceTempView(name)
+    return list(STAR_TABLES)

@@ -65,3 +65,26 @@ def test_image_store_writes_bytes_and_reports_every_photo_message(spark):
         if r["image_path"] is None:
             path = f"data/raw/images/{r['channel_name']}/{r['message_id']}.jpg"
             assert r["length"] is None and len(content.get(path, b"")) == 0
+
+
+def test_image_folder_scan_round_trips_stored_images(spark):
+    from chanlake.sources.images import scan_image_lake
+
+    folder = tables_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="chanlake-img-")
+    files = read_table(spark, folder, "image_files")
+    report = store_images(inputs.lake(spark, folder), files, root).collect()
+    stored = {r["image_path"]: r["length"] for r in report if r["image_path"]}
+    scanned = scan_image_lake(spark, root).collect()
+    assert {r["path"]: r["length"] for r in scanned} == stored
+    content = {r["path"]: bytes(r["content"]) for r in files.collect()}
+    assert all(bytes(r["content"]) == content[r["path"]] for r in scanned)
+
+
+def test_star_views_answer_sql(spark):
+    from chanlake.plans import star
+
+    version = inputs.star(spark, tables_dir("sf0.001")).version_dir
+    assert star.register_star_views(spark, version) == list(star.STAR_TABLES)
+    n = spark.sql("SELECT count(*) FROM fct_messages f JOIN dim_channels c USING (channel_key)").first()[0]
+    assert n == spark.sql("SELECT count(*) FROM fct_messages WHERE channel_key IS NOT NULL").first()[0]
