@@ -28,7 +28,7 @@ def lake_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream-dedup")
     jobs.dedup_lake_stream(_lake_stream(spark, tables_dir), f"{root}/raw", f"{root}/checkpoint")
-    return sinks.read_upserted(spark, f"{root}/raw")
+    return jobs.read_deduplicated(spark, f"{root}/raw")
 
 
 def stream_channel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,4 +49,4 @@ def stream_image_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.image_enrichment_stream(attempts, enrichment.images(spark, tables_dir),
                                  enrichment.classes(spark, tables_dir), f"{root}/detections",
                                  f"{root}/checkpoint")
-    return sinks.read_upserted(spark, f"{root}/detections")
+    return jobs.read_enriched(spark, f"{root}/detections")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chanlake.functions.sizing import broadcast_if_small
 from chanlake.operators import enrichment
 from chanlake.operators.history import MESSAGE_KEY
-from chanlake.operators.loading import earliest_per_message, lake_to_raw, with_row_ids
+from chanlake.operators.loading import earliest_per_message, lake_to_raw
 from chanlake.operators.staging import stage_messages
 from chanlake.schemas import DETECTION_COLUMNS, DETECTOR_RUNS, LAKE_RECORD, RAW_COLUMNS
 from chanlake.streaming import sinks
@@ -63,19 +63,25 @@ def dedup_lake_stream(records: DataFrame, root: str, checkpoint: str, available_
     """Keep one raw row per message: its earliest-scraped record seen so far.
 
     The per-key choice is a streaming aggregation whose state survives
-    restarts; each micro-batch upserts only the keys whose choice changed.
+    restarts.  Each micro-batch appends only the keys whose choice changed,
+    as a new version (an idempotent batch folder), so a batch costs its own
+    size, not the table's; read_deduplicated resolves each key to its newest
+    version.
     """
     spark = records.sparkSession
     best = earliest_per_message(lake_to_raw(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = sinks.read_upserted(spark, root)
-        base = 0 if current is None else int(current.agg(F.max("id")).first()[0] or 0)
-        sinks.upsert(spark, root, with_row_ids(batch, base).select(*RAW_COLUMNS), MESSAGE_KEY)
+        sinks.append_batch(spark, root, batch, batch_id)
 
     return _run(best.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
+def read_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """The deduplicated raw table: each message's newest version."""
+    return sinks.read_latest_versions(spark, root, list(MESSAGE_KEY)).select(*RAW_COLUMNS)
+
+
 def channel_counts_stream(records: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Running posts and photo posts per channel over staged stream rows."""
     spark = records.sparkSession
@@ -108,9 +114,10 @@ def image_enrichment_stream(attempts: DataFrame, images: DataFrame, classes: Dat
                             checkpoint: str, available_now: bool = True):
     """Keep each image's detection rows equal to those of its latest attempt seen so far.
 
-    The latest attempt per image is streaming state; every micro-batch
-    replaces the rows of the images whose latest attempt changed (a failed
-    latest attempt leaves the image without rows).
+    The latest attempt per image is streaming state.  Each micro-batch
+    appends, for every image whose latest attempt changed, its new rows as
+    one version, or a tombstone when that attempt failed; read_enriched
+    resolves each image to its newest version.
     """
     spark = attempts.sparkSession
     latest = enrichment.latest_attempts(attempts)
@@ -118,29 +125,21 @@ def image_enrichment_stream(attempts: DataFrame, images: DataFrame, classes: Dat
     def write(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("image_path").distinct()
         scoped = images.join(broadcast_if_small(touched), "image_path", "left_semi")
-        rows = enrichment.detection_rows_from_latest(scoped, batch, classes)
-        current = sinks.read_upserted(spark, root)
-        base = 0 if current is None else int(current.agg(F.max("id")).first()[0] or 0)
-        stamped = enrichment.with_load_columns(rows, base)
-        # Every touched image is replaced, including those now left without rows.
-        _replace_images(spark, root, touched, stamped)
+        rows = (enrichment.detection_rows_from_latest(scoped, batch, classes)
+                .withColumn("created_at", F.current_timestamp())
+                .withColumn("_tombstone", F.lit(False)))
+        emptied = touched.join(rows.select("image_path"), "image_path", "left_anti").select(
+            *[F.col("image_path") if c == "image_path" else F.lit(None).cast(t).alias(c)
+              for c, t in rows.dtypes if c != "_tombstone"],
+            F.lit(True).alias("_tombstone"))
+        sinks.append_batch(spark, root, rows.unionByName(emptied), batch_id)
 
     return _run(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
-def _replace_images(spark: SparkSession, root: str, touched: DataFrame, rows: DataFrame) -> None:
-    """Drop all rows of the touched images, then add their new rows."""
-    from chanlake.sources.tables import current_snapshot, publish_snapshot, read_written
-
-    current = current_snapshot(spark, root)
-    if current is None:
-        merged = rows
-    else:
-        old = read_written(spark, f"{current}/{sinks.TABLE}")
-        merged = old.join(touched, "image_path", "left_anti").unionByName(rows)
-    publish_snapshot(spark, root, {
-        sinks.TABLE: lambda d: merged.select(*DETECTION_COLUMNS).write.mode("overwrite")
-        .parquet(f"{d}/{sinks.TABLE}")})
+def read_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """The detections table: every image's rows from its newest version."""
+    return sinks.read_latest_versions(spark, root, ["image_path"], "_tombstone").select(*DETECTION_COLUMNS)
 
 
 def detector_run_stream(spark: SparkSession, folder: str, glob: str | None = None,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlake.sources.tables import current_snapshot, path_exists, publish_snapshot, read_written
@@ -40,14 +40,34 @@ def append_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int
         .coalesce(1).write.mode("overwrite").parquet(f"{ledger_path}/batch={batch_id}")
 
 
-def read_appended(spark: SparkSession, root: str) -> DataFrame | None:
-    """Rows of every committed micro-batch."""
+def read_appended(spark: SparkSession, root: str, keep_batch: bool = False) -> DataFrame | None:
+    """Rows of every committed micro-batch (with their batch_id when asked)."""
     ledger_path = f"{root}/{LEDGER}"
     if not path_exists(spark, ledger_path):
         return None
     batches = spark.read.parquet(ledger_path).select("batch_id").distinct()
     data = spark.read.parquet(f"{root}/{DATA}")
-    return data.join(F.broadcast(batches), "batch_id", "left_semi").drop("batch_id")
+    committed = data.join(F.broadcast(batches), "batch_id", "left_semi")
+    return committed if keep_batch else committed.drop("batch_id")
+
+
+def read_latest_versions(spark: SparkSession, root: str, keys: list[str],
+                         tombstone: str | None = None) -> DataFrame | None:
+    """Merge-on-read view of a versioned append log.
+
+    Each micro-batch appends the new version of every key it changed; a key
+    reads as the rows of its newest batch (NULL keys equal).  Rows flagged
+    in the tombstone column only mark a key as emptied and are dropped.
+    The window holds one key's versions, a handful per key.
+    """
+    data = read_appended(spark, root, keep_batch=True)
+    if data is None:
+        return None
+    newest = F.max("batch_id").over(Window.partitionBy(*keys))
+    latest = data.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
+    if tombstone:
+        latest = latest.where(~F.col(tombstone))
+    return latest.drop("batch_id", "_newest", *([tombstone] if tombstone else []))
 
 
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str]) -> str:

@@ -55,7 +55,8 @@ def test_dedup_counts_and_hourly_match_batch_whatever_the_order(spark):
     for job, name in runs:
         job(jobs.lake_stream(spark, incoming), f"{work}/{name}", f"{work}/cp-{name}")
 
-    dedup = sinks.read_upserted(spark, f"{work}/dedup")
+    dedup = jobs.read_deduplicated(spark, f"{work}/dedup")
+    assert dedup.select("id").distinct().count() == dedup.count()
     expected = loading.earliest_per_message(loading.lake_to_raw(lake))
     assert_same_rows(rows_of_spark(dedup, VALUE_COLS), rows_of_spark(expected, VALUE_COLS))
 
@@ -88,7 +89,7 @@ def test_image_stream_keeps_rows_of_latest_attempt(spark):
         jobs.image_enrichment_stream(jobs.detector_run_stream(spark, incoming), enrichment.images(spark, folder),
                                      enrichment.classes(spark, folder), f"{work}/det", f"{work}/cp")
         ranked.where("_r > 1").drop("_r").coalesce(1).write.mode("append").parquet(incoming)
-    got = sinks.read_upserted(spark, f"{work}/det")
+    got = jobs.read_enriched(spark, f"{work}/det")
     cols = ["message_id", "channel_name", "image_path", "detected_class", "confidence_score", "image_category"]
     assert got.select("id").distinct().count() == got.count()
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(enrichment.detections(spark, folder), cols))
