@@ -16,6 +16,7 @@ from chanlake.functions.timestamps import utc_month_start
 from chanlake.schemas import STG_COLUMNS
 
 MESSAGE_KEY = ["channel_name", "message_id"]
+CURRENT_COLUMNS = STG_COLUMNS + ["n_records"]
 _STATE_OTHERS = [c for c in STG_COLUMNS if c not in ("channel_name", "message_id", "scraped_at")]
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000

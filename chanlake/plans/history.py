@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chanlake.config import DEFAULT_TOP_VIEWED_LIMIT, MAX_LIMIT, check_limit
 from chanlake.operators import approx, history
 from chanlake.plans import inputs
 from chanlake.plans.star import STAGED_MESSAGES_SQL
 from chanlake.session import work_dir
-from chanlake.sources.tables import current_snapshot, publish_snapshot, read_written
+from chanlake.streaming import sinks
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,24 +20,38 @@ def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.current_state(inputs.staged(spark, tables_dir))
 
 
-def upsert_current_table(spark: SparkSession, root: str, batch: DataFrame) -> str:
+def upsert_current_table(spark: SparkSession, root: str, batch: DataFrame) -> None:
     """Upsert a batch of staged rows into the current-state table under root.
 
-    The merged table is written as a new version and published at once, so
-    the table being read is never overwritten in place.
+    Only the messages in the batch are touched: their current rows are
+    folded with the batch rows and appended as new versions (one folder per
+    upsert, committed by its ledger row).  read_current_table resolves each
+    message to its newest version, so an upsert costs the batch, not the
+    table, and an older scrape never replaces a newer one.
     """
-    existing = current_snapshot(spark, root)
-    old = read_written(spark, f"{existing}/current_messages") if existing else None
-    merged = history.upsert_current(old, batch)
-    return publish_snapshot(spark, root, {
-        "current_messages": lambda d: merged.write.mode("overwrite").parquet(f"{d}/current_messages")})
+    old = sinks.read_latest_versions(spark, root, list(history.MESSAGE_KEY))
+    if old is None:
+        merged, next_batch = history.current_state(batch), 0
+    else:
+        keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in history.MESSAGE_KEY]).distinct()
+        cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(keys[f"_k_{k}"]) for k in history.MESSAGE_KEY])
+        touched = old.join(keys, cond, "left_semi")
+        merged = history.upsert_current(touched, batch)
+        ledger = spark.read.parquet(f"{root}/{sinks.LEDGER}")
+        next_batch = int(ledger.agg(F.max("batch_id")).first()[0]) + 1
+    sinks.append_batch(spark, root, merged, next_batch, with_ids=False)
+
+
+def read_current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current-state table: each message's newest version."""
+    return sinks.read_latest_versions(spark, root, list(history.MESSAGE_KEY))
 
 
 def current_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the staged lake into a fresh current-state table; the table read back."""
     root = work_dir(spark, "current")
-    version = upsert_current_table(spark, root, inputs.staged(spark, tables_dir))
-    return read_written(spark, f"{version}/current_messages")
+    upsert_current_table(spark, root, inputs.staged(spark, tables_dir))
+    return read_current_table(spark, root).select(*history.CURRENT_COLUMNS)
 
 
 def top_viewed_messages(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_VIEWED_LIMIT) -> DataFrame:

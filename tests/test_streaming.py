@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chanlake.operators import loading
+from chanlake.operators import history, loading
 from chanlake.operators.staging import stage_messages
 from chanlake.plans import enrichment, inputs
 from chanlake.schemas import RAW_MESSAGES
@@ -94,3 +94,17 @@ def test_image_stream_keeps_rows_of_latest_attempt(spark):
     assert got.select("id").distinct().count() == got.count()
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(enrichment.detections(spark, folder), cols))
     assert os.path.isdir(f"{work}/cp")
+
+
+def test_current_state_upserts_in_any_order(spark):
+    from chanlake.plans import history as history_plans
+
+    stg = stage_messages(loading.lake_to_raw(inputs.lake(spark, tables_dir("odd"))))
+    bucket = F.abs(F.hash("message_id", "scraped_at")) % 3
+    root = tempfile.mkdtemp(prefix="chanlake-current-") + "/current"
+    for part in (2, 0, 1):
+        history_plans.upsert_current_table(spark, root, stg.where(bucket == part))
+    got = history_plans.read_current_table(spark, root)
+    expected = history.current_state(stg)
+    cols = expected.columns
+    assert_same_rows(rows_of_spark(got, cols), rows_of_spark(expected, cols))
