@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.functions.sizing import broadcast_if_small
+from chanlake.functions.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 from chanlake.functions.timestamps import parse_iso_instant
 from chanlake.schemas import RAW_COLUMNS, RAW_MESSAGES
 from chanlake.sources.tables import append_table, path_exists, read_written
@@ -144,7 +144,9 @@ def load_new_files(spark: SparkSession, lake: DataFrame, root: str,
         files = files.orderBy("source_file").limit(max_files)
     batch = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     batch_dir = f"{root}/{DATA_DIR}/batch={batch}"
-    pending = lake.join(broadcast_if_small(files), "source_file", "left_semi")
+    # A per-run cap bounds the file list before it runs; otherwise count it.
+    capped = max_files is not None and max_files <= MAX_BROADCAST_ROWS
+    pending = lake.join(F.broadcast(files) if capped else broadcast_if_small(files), "source_file", "left_semi")
     committed = committed_raw(spark, root)
     base = 0 if committed is None else int(committed.agg(F.max("id")).first()[0] or 0)
     rows = with_row_ids(lake_to_raw(pending, keep_source_file=True), base)
