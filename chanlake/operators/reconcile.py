@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanlake.functions.paths import canonical_image_path
-from chanlake.functions.timestamps import instant_literal
+from chanlake.functions.timestamps import instant_literal, utc_month_start
+from chanlake.operators.history import trim_white_space
 
 
 def missing_images(current: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -109,3 +110,36 @@ def photo_enrichment_coverage(current: DataFrame, inventory: DataFrame, categori
         F.count_if(F.coalesce("_file", F.lit(False))).alias("with_file"),
         F.count_if(F.coalesce("_enriched", F.lit(False))).alias("enriched"),
         F.count_if(F.coalesce("_failed", F.lit(False))).alias("failed"))
+
+
+def repost_spread(current: DataFrame) -> DataFrame:
+    """How repeated texts spread: each channel that posted a text, and its delay.
+
+    Texts are trimmed as in repeated_texts; only texts held by at least two
+    messages count.  One row per (text, channel): that channel's first post
+    of the text, its posts of it, and the hours after the text's very first
+    post.  Messages are reduced to one row per (text, channel) before any
+    window, so a window holds one text's channels, never its messages.
+    """
+    texts = current.where(F.col("message_text").isNotNull() & (F.length("message_text") > 0)
+                          & F.col("message_date").isNotNull()) \
+        .select(trim_white_space(F.col("message_text")).alias("text"), "channel_name", "message_date")
+    per_channel = texts.groupBy("text", "channel_name").agg(
+        F.count(F.lit(1)).alias("posts"), F.min("message_date").alias("first_post"))
+    by_text = Window.partitionBy("text")
+    spread = per_channel.select(
+        "*", F.sum("posts").over(by_text).alias("_messages"), F.min("first_post").over(by_text).alias("_origin"))
+    return spread.where(F.col("_messages") >= 2).select(
+        "text", "channel_name", "posts", "first_post",
+        ((F.unix_micros("first_post") - F.unix_micros("_origin")) / F.lit(3_600_000_000.0)).alias("delay_hours"))
+
+
+def detection_class_trend(detections: DataFrame, current: DataFrame) -> DataFrame:
+    """Real detections per class and UTC month of the post that carries the image."""
+    posts = current.where(F.col("message_date").isNotNull()).select(
+        F.col("channel_name").alias("_c"), F.col("message_id").alias("_m"),
+        utc_month_start(F.col("message_date")).alias("month"))
+    real = detections.where(F.col("detected_class").isNotNull() & (F.col("detected_class") != "none"))
+    joined = real.join(posts, (real["channel_name"] == posts["_c"]) & (real["message_id"] == posts["_m"]))
+    return joined.groupBy("detected_class", "month").agg(
+        F.count(F.lit(1)).alias("detections"), F.count_distinct("image_path").alias("images"))

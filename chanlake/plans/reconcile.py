@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from chanlake.config import DEFAULT_NOW
 from chanlake.operators import reconcile
 from chanlake.plans import enrichment, history, inputs
-from chanlake.plans.enrichment import FAILED_IMAGES_SQL, IMAGE_INVENTORY_SQL, PER_IMAGE_CATEGORY_SQL
+from chanlake.plans.enrichment import (DETECTION_ROWS_SQL, FAILED_IMAGES_SQL, IMAGE_INVENTORY_SQL,
+                                      PER_IMAGE_CATEGORY_SQL)
 from chanlake.plans.history import CURRENT_MESSAGES_SQL
 from chanlake.plans.star import RAW_ROWS_SQL
 
@@ -95,3 +96,40 @@ SELECT message_day, CAST(count(*) AS BIGINT) AS photos,
        CAST(count(*) FILTER (WHERE photos.image_path IN (SELECT image_path FROM f)) AS BIGINT) AS failed
 FROM photos GROUP BY message_day
 """
+
+
+def repost_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel that posted a repeated text, with its first post and delay."""
+    return reconcile.repost_spread(history.current(spark, tables_dir))
+
+
+def detection_class_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real detections per class and month of the post carrying the image."""
+    return reconcile.detection_class_trend(enrichment.detections(spark, tables_dir),
+                                           history.current(spark, tables_dir))
+
+
+_WS_SQL = (r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
+           r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+REPOST_SPREAD_SQL = f"""
+WITH t AS (SELECT regexp_replace(message_text, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS text, channel_name, message_date
+           FROM ({CURRENT_MESSAGES_SQL}) c
+           WHERE message_text IS NOT NULL AND length(message_text) > 0 AND message_date IS NOT NULL),
+pc AS (SELECT text, channel_name, CAST(count(*) AS BIGINT) AS posts, min(message_date) AS first_post
+       FROM t GROUP BY 1, 2),
+w AS (SELECT *, sum(posts) OVER (PARTITION BY text) AS messages, min(first_post) OVER (PARTITION BY text) AS origin
+      FROM pc)
+SELECT text, channel_name, posts, first_post,
+       (epoch_us(first_post) - epoch_us(origin)) / 3600000000.0 AS delay_hours
+FROM w WHERE messages >= 2
+"""
+
+DETECTION_CLASS_TREND_SQL = f"""
+SELECT d.detected_class, CAST(date_trunc('month', c.message_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS detections, CAST(count(DISTINCT d.image_path) AS BIGINT) AS images
+FROM ({DETECTION_ROWS_SQL}) d JOIN ({CURRENT_MESSAGES_SQL}) c
+  ON c.channel_name = d.channel_name AND c.message_id = d.message_id
+WHERE d.detected_class IS NOT NULL AND d.detected_class <> 'none' AND c.message_date IS NOT NULL
+GROUP BY 1, 2
+"""
