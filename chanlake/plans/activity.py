@@ -119,3 +119,13 @@ SELECT detected_class, least(floor(confidence_score * 10), 9) / 10.0 AS bucket,
 FROM ({DETECTION_ROWS_SQL}) d WHERE detected_class IS NOT NULL AND detected_class <> 'none'
 GROUP BY 1, 2
 """
+
+CHANNEL_COUNTS_SQL = f"""
+SELECT channel_name, CAST(count(*) AS BIGINT) AS posts, CAST(count(*) FILTER (WHERE has_image) AS BIGINT) AS images
+FROM ({STAGED_MESSAGES_SQL}) s GROUP BY channel_name
+"""
+
+HOURLY_WINDOWS_SQL = f"""
+SELECT channel_name, date_trunc('hour', message_date) AS window_start, CAST(count(*) AS BIGINT) AS posts
+FROM ({STAGED_MESSAGES_SQL}) s WHERE message_date IS NOT NULL GROUP BY 1, 2
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chanlake.operators import loading
 from chanlake.plans import inputs
+from chanlake.plans.star import RAW_ROWS_SQL
 from chanlake.schemas import RAW_MESSAGES
 from chanlake.session import work_dir
 from chanlake.sources.tables import read_written
@@ -39,3 +40,16 @@ def lake_load_incremental(spark: SparkSession, tables_dir: str, files_per_run: i
     loading.load_new_files(spark, lake, root, max_files=files_per_run)
     out = loading.committed_raw(spark, root)
     return out.select("id", "source_file", *[c for c in RAW_MESSAGES.fieldNames() if c != "id"])
+
+
+# DuckDB statements of the same rows (ids aside); the tests compare the jobs with them.
+
+EARLIEST_PER_MESSAGE_SQL = f"""
+SELECT message_id, channel_name, message_date, message_text, has_image, image_path, scraped_at, raw_data
+FROM (SELECT *, row_number() OVER (PARTITION BY channel_name, message_id
+        ORDER BY scraped_at ASC NULLS LAST, message_date ASC NULLS FIRST, message_text ASC NULLS FIRST,
+                 has_image ASC NULLS FIRST, image_path ASC NULLS FIRST, raw_data ASC NULLS FIRST) AS rn
+      FROM ({RAW_ROWS_SQL}) r) WHERE rn = 1
+"""
+
+RAW_ROWS_WITH_FILE_SQL = RAW_ROWS_SQL.replace("SELECT message_id,", "SELECT source_file, message_id,", 1)

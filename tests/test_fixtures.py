@@ -176,3 +176,19 @@ def test_detection_fixture(spark):
                  for r in enrichment.per_image_category(images, runs, classes).collect()}
     assert per_image == {"10.jpg": "promotional", "11.jpg": "promotional", "12.jpg": "unclear",
                          "cover.jpg": "product_display"}
+
+
+def test_staging_ignores_session_time_zone(spark):
+    lake = spark.createDataFrame(LAKE_ROWS, LAKE_RECORD)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = {(r["channel_name"], r["message_id"]): r for r in stage_messages(lake_to_raw(lake)).select(
+            "channel_name", "message_id", F.unix_micros("message_date").alias("us"),
+            F.col("message_day").cast("string").alias("day"), "message_hour").collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    lob = rows[("lobelia4cosmetics", 1)]
+    assert lob["us"] == 1704580200000000  # 2024-01-06T22:30:00Z
+    assert lob["day"] == "2024-01-06 00:00:00" and lob["message_hour"] == 22
+    assert rows[("CheMed123", 1)]["day"] == "2021-01-01 00:00:00"
