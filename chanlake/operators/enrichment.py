@@ -123,15 +123,6 @@ def per_image_category(images: DataFrame, runs: DataFrame, classes: DataFrame) -
          .otherwise(F.lit(PRODUCT_DISPLAY)).alias("image_category"))
 
 
-def with_load_columns(rows: DataFrame, base: int) -> DataFrame:
-    """Stamp detection rows with a unique id above base and the load time."""
-    from chanlake.operators.loading import with_row_ids
-    from chanlake.schemas import DETECTION_COLUMNS
-
-    return with_row_ids(rows, base).withColumn("created_at", F.current_timestamp()) \
-        .select(*DETECTION_COLUMNS)
-
-
 DETECTIONS = T.StructType([
     T.StructField("image_path", T.StringType()),
     T.StructField("boxes", T.ArrayType(T.StructType([

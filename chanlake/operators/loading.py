@@ -10,13 +10,14 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.functions.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 from chanlake.functions.timestamps import parse_iso_instant
-from chanlake.schemas import RAW_COLUMNS, RAW_MESSAGES
-from chanlake.sources.tables import append_table, path_exists, read_written
+from chanlake.schemas import RAW_COLUMNS
+from chanlake.sources.batches import append_batch, next_batch_id, read_appended
+from chanlake.sources.tables import path_exists
 
 MESSAGE_KEY = ["channel_name", "message_id"]
 
@@ -43,14 +44,6 @@ def lake_to_raw(lake: DataFrame, keep_source_file: bool = False) -> DataFrame:
     return lake.select(*cols)
 
 
-def current_max_id(spark: SparkSession, table_path: str) -> int:
-    """Largest row id in a table, 0 when the table does not exist yet."""
-    if not path_exists(spark, table_path):
-        return 0
-    value = read_written(spark, table_path).agg(F.max("id")).first()[0]
-    return int(value or 0)
-
-
 def with_row_ids(df: DataFrame, base: int) -> DataFrame:
     """Prefix a unique id above base, assigned inside each task without a shuffle.
 
@@ -60,20 +53,23 @@ def with_row_ids(df: DataFrame, base: int) -> DataFrame:
     return df.select((F.lit(base + 1) + F.monotonically_increasing_id()).alias("id"), *df.columns)
 
 
-def load_lake(spark: SparkSession, lake: DataFrame, raw_path: str) -> int:
-    """Append every lake record to the raw table; returns the id base used.
+def load_lake(spark: SparkSession, lake: DataFrame, raw_root: str) -> int:
+    """Append every lake record to the raw table as one ledgered batch; returns its id.
 
-    Repeats are kept.  The write is one Spark job, so a failing input (such
-    as a malformed lake file read in FAILFAST mode) appends nothing.
+    Repeats are kept.  The batch becomes visible only when it is fully
+    written and ledgered, so a failing input (such as a malformed lake file
+    read in FAILFAST mode) appends nothing.  Ids continue above every
+    earlier batch, taken from the ledger rather than a scan of the table.
     """
-    base = current_max_id(spark, raw_path)
-    rows = with_row_ids(lake_to_raw(lake), base)
-    append_table(rows.select(*RAW_COLUMNS), raw_path)
-    return base
+    batch_id = next_batch_id(spark, raw_root)
+    append_batch(spark, raw_root, lake_to_raw(lake), batch_id)
+    return batch_id
 
 
-def _sort_key(*cols: Column) -> Column:
-    return F.struct(*cols)
+def read_raw(spark: SparkSession, raw_root: str) -> DataFrame | None:
+    """The raw table: rows of every ledgered load, None before the first."""
+    rows = read_appended(spark, raw_root)
+    return None if rows is None else rows.select(*RAW_COLUMNS)
 
 
 def earliest_per_message(raw_rows: DataFrame) -> DataFrame:
@@ -85,7 +81,7 @@ def earliest_per_message(raw_rows: DataFrame) -> DataFrame:
     shuffle and never gathered in one task.
     """
     others = ["message_date", "message_text", "has_image", "image_path", "raw_data"]
-    best = F.min(_sort_key(
+    best = F.min(F.struct(
         F.col("scraped_at").isNull().alias("_late"),
         F.col("scraped_at"),
         *[F.col(c) for c in others])).alias("_best")
@@ -96,17 +92,16 @@ def earliest_per_message(raw_rows: DataFrame) -> DataFrame:
         "_best.image_path", "_best.scraped_at", "_best.raw_data")
 
 
-def load_lake_skip_existing(spark: SparkSession, lake: DataFrame, raw_path: str) -> None:
+def load_lake_skip_existing(spark: SparkSession, lake: DataFrame, raw_root: str) -> None:
     """Idempotent load: append only messages whose key is not in the raw table."""
     candidates = earliest_per_message(lake_to_raw(lake))
-    if path_exists(spark, raw_path):
-        existing = read_written(spark, raw_path, RAW_MESSAGES).select(*MESSAGE_KEY)
-        cond = (candidates["channel_name"].eqNullSafe(existing["channel_name"])
-                & candidates["message_id"].eqNullSafe(existing["message_id"]))
-        candidates = candidates.join(existing, cond, "left_anti")
-    base = current_max_id(spark, raw_path)
-    rows = with_row_ids(candidates, base)
-    append_table(rows.select(*RAW_COLUMNS), raw_path)
+    existing = read_raw(spark, raw_root)
+    if existing is not None:
+        keys = existing.select(*MESSAGE_KEY)
+        cond = (candidates["channel_name"].eqNullSafe(keys["channel_name"])
+                & candidates["message_id"].eqNullSafe(keys["message_id"]))
+        candidates = candidates.join(keys, cond, "left_anti")
+    append_batch(spark, raw_root, candidates, next_batch_id(spark, raw_root))
 
 
 # Incremental loading by lake file, with a load log as the commit record.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chanlake.operators import enrichment
-from chanlake.operators.loading import current_max_id
 from chanlake.session import work_dir
-from chanlake.sources.tables import append_table, path_exists, read_table, read_written
+from chanlake.schemas import DETECTION_COLUMNS
+from chanlake.sources.batches import append_batch, next_batch_id, read_appended
+from chanlake.sources.tables import read_table
 
 
 def images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,36 +31,42 @@ def detections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_into(spark: SparkSession, image_rows: DataFrame, detector_runs: DataFrame,
-                detector_classes: DataFrame, table_path: str, skip_enriched: bool = False) -> None:
+                detector_classes: DataFrame, table_root: str, skip_enriched: bool = False) -> None:
     """Append the detections of the given images to the detections table.
 
-    With skip_enriched, images whose image_path already has a row are left
-    out first, so a rerun appends nothing new for them; failed images have
-    no rows and are tried again.
+    Each run is one ledgered batch stamped with created_at.  With
+    skip_enriched, images whose image_path already has a row are left out
+    first, so a rerun appends nothing new for them; failed images have no
+    rows and are tried again.
     """
-    if skip_enriched and path_exists(spark, table_path):
-        done = read_written(spark, table_path).select("image_path")
-        image_rows = image_rows.join(done, "image_path", "left_anti")
-    rows = enrichment.detection_rows(image_rows, detector_runs, detector_classes)
-    base = current_max_id(spark, table_path)
-    append_table(enrichment.with_load_columns(rows, base), table_path)
+    done = read_detections(spark, table_root)
+    if skip_enriched and done is not None:
+        image_rows = image_rows.join(done.select("image_path"), "image_path", "left_anti")
+    rows = enrichment.detection_rows(image_rows, detector_runs, detector_classes) \
+        .withColumn("created_at", F.current_timestamp())
+    append_batch(spark, table_root, rows, next_batch_id(spark, table_root))
+
+
+def read_detections(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The detections table: rows of every ledgered enrichment run."""
+    rows = read_appended(spark, table_root)
+    return None if rows is None else rows.select(*DETECTION_COLUMNS)
 
 
 def image_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich every lake image into a fresh detections table; the table read back."""
-    path = f"{work_dir(spark, 'detections')}/image_detections"
-    enrich_into(spark, images(spark, tables_dir), runs(spark, tables_dir),
-                classes(spark, tables_dir), path)
-    return read_written(spark, path)
+    root = f"{work_dir(spark, 'detections')}/image_detections"
+    enrich_into(spark, images(spark, tables_dir), runs(spark, tables_dir), classes(spark, tables_dir), root)
+    return read_detections(spark, root)
 
 
 def image_enrichment_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enrich twice into one table, skipping enriched images; the table read back."""
-    path = f"{work_dir(spark, 'detections')}/image_detections"
+    root = f"{work_dir(spark, 'detections')}/image_detections"
     for _ in range(2):
         enrich_into(spark, images(spark, tables_dir), runs(spark, tables_dir),
-                    classes(spark, tables_dir), path, skip_enriched=True)
-    return read_written(spark, path)
+                    classes(spark, tables_dir), root, skip_enriched=True)
+    return read_detections(spark, root)
 
 
 def failed_images(spark: SparkSession, tables_dir: str) -> DataFrame:

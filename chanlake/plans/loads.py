@@ -9,22 +9,21 @@ from chanlake.plans import inputs
 from chanlake.plans.star import RAW_ROWS_SQL
 from chanlake.schemas import RAW_MESSAGES
 from chanlake.session import work_dir
-from chanlake.sources.tables import read_written
 
 
 def lake_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append every lake record to a fresh raw table; the table read back."""
-    path = f"{work_dir(spark, 'raw')}/raw_messages"
-    loading.load_lake(spark, inputs.lake(spark, tables_dir), path)
-    return read_written(spark, path, RAW_MESSAGES)
+    root = f"{work_dir(spark, 'raw')}/raw_messages"
+    loading.load_lake(spark, inputs.lake(spark, tables_dir), root)
+    return loading.read_raw(spark, root)
 
 
 def lake_load_skip_existing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the lake twice with skip_existing; the second load adds nothing."""
-    path = f"{work_dir(spark, 'raw')}/raw_messages"
+    root = f"{work_dir(spark, 'raw')}/raw_messages"
     for _ in range(2):
-        loading.load_lake_skip_existing(spark, inputs.lake(spark, tables_dir), path)
-    return read_written(spark, path, RAW_MESSAGES)
+        loading.load_lake_skip_existing(spark, inputs.lake(spark, tables_dir), root)
+    return loading.read_raw(spark, root)
 
 
 def lake_load_incremental(spark: SparkSession, tables_dir: str, files_per_run: int | None = None) -> DataFrame:

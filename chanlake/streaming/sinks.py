@@ -4,70 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.sources.tables import current_snapshot, path_exists, publish_snapshot, read_written
+from chanlake.sources.batches import LEDGER, append_batch, read_appended, read_latest_versions
+from chanlake.sources.tables import current_snapshot, publish_snapshot, read_written
 
-TABLE = "table"
-LEDGER = "_batches"
-DATA = "data"
-
-
-def append_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
-                 with_ids: bool = True) -> None:
-    """Append one micro-batch exactly once.
-
-    The rows go to their own 'batch_id=<n>' folder, overwritten if the batch
-    is replayed, and a ledger row (batch, rows, largest id) marks the batch
-    committed.  Ids continue above the largest id of earlier batches, so a
-    replay assigns the same ids.
-    """
-    from chanlake.operators.loading import with_row_ids
-
-    ledger_path = f"{root}/{LEDGER}"
-    base = 0
-    if path_exists(spark, ledger_path):
-        prior = spark.read.parquet(ledger_path).where(F.col("batch_id") < batch_id)
-        base = int(prior.agg(F.max("max_id")).first()[0] or 0)
-    rows = with_row_ids(batch, base) if with_ids else batch
-    data_path = f"{root}/{DATA}/batch_id={batch_id}"
-    rows.write.mode("overwrite").parquet(data_path)
-    written = spark.read.parquet(data_path)
-    summary = written.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")) if with_ids \
-        else written.agg(F.count(F.lit(1)).alias("rows"), F.lit(None).cast("bigint").alias("max_id"))
-    summary.select(F.lit(batch_id).cast("long").alias("batch_id"), "rows", "max_id") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{ledger_path}/batch={batch_id}")
+__all__ = ["LEDGER", "append_batch", "read_appended", "read_latest_versions", "upsert", "read_upserted"]
 
-
-def read_appended(spark: SparkSession, root: str, keep_batch: bool = False) -> DataFrame | None:
-    """Rows of every committed micro-batch (with their batch_id when asked)."""
-    ledger_path = f"{root}/{LEDGER}"
-    if not path_exists(spark, ledger_path):
-        return None
-    batches = spark.read.parquet(ledger_path).select("batch_id").distinct()
-    data = spark.read.parquet(f"{root}/{DATA}")
-    committed = data.join(F.broadcast(batches), "batch_id", "left_semi")
-    return committed if keep_batch else committed.drop("batch_id")
-
-
-def read_latest_versions(spark: SparkSession, root: str, keys: list[str],
-                         tombstone: str | None = None) -> DataFrame | None:
-    """Merge-on-read view of a versioned append log.
-
-    Each micro-batch appends the new version of every key it changed; a key
-    reads as the rows of its newest batch (NULL keys equal).  Rows flagged
-    in the tombstone column only mark a key as emptied and are dropped.
-    The window holds one key's versions, a handful per key.
-    """
-    data = read_appended(spark, root, keep_batch=True)
-    if data is None:
-        return None
-    newest = F.max("batch_id").over(Window.partitionBy(*keys))
-    latest = data.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest"))
-    if tombstone:
-        latest = latest.where(~F.col(tombstone))
-    return latest.drop("batch_id", "_newest", *([tombstone] if tombstone else []))
+TABLE = "table"
 
 
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str]) -> str:

@@ -13,7 +13,6 @@ from chanlake.operators import loading
 from chanlake.plans import inputs
 from chanlake.schemas import RAW_MESSAGES
 from chanlake.sources import lake as lake_io
-from chanlake.sources.tables import read_written
 from tests.conftest import assert_same_rows, rows_of_spark, tables_dir
 
 VALUE_COLS = [c for c in RAW_MESSAGES.fieldNames() if c != "id"]
@@ -27,10 +26,10 @@ def test_load_appends_every_row_with_increasing_ids(spark):
     lake = inputs.lake(spark, tables_dir("odd"))
     path = _fresh("raw")
     loading.load_lake(spark, lake, path)
-    first = read_written(spark, path, RAW_MESSAGES)
+    first = loading.read_raw(spark, path)
     first_max = first.agg(F.max("id")).first()[0]
     loading.load_lake(spark, lake, path)
-    both = read_written(spark, path, RAW_MESSAGES)
+    both = loading.read_raw(spark, path)
     n = lake.count()
     assert both.count() == 2 * n
     assert both.select("id").distinct().count() == 2 * n
@@ -45,10 +44,10 @@ def test_skip_existing_keeps_earliest_record_and_reload_is_noop(spark):
     lake = inputs.lake(spark, tables_dir("odd"))
     path = _fresh("raw")
     loading.load_lake_skip_existing(spark, lake, path)
-    once = rows_of_spark(read_written(spark, path, RAW_MESSAGES), VALUE_COLS)
+    once = rows_of_spark(loading.read_raw(spark, path), VALUE_COLS)
     loading.load_lake_skip_existing(spark, lake, path)
     loading.load_lake_skip_existing(spark, lake, path)
-    table = read_written(spark, path, RAW_MESSAGES)
+    table = loading.read_raw(spark, path)
     assert_same_rows(rows_of_spark(table, VALUE_COLS), once)
     keys = lake.select("channel_name", "message_id").distinct().count()
     assert table.count() == keys
@@ -99,6 +98,4 @@ def test_malformed_lake_file_fails_and_appends_nothing(spark):
     path = _fresh("raw")
     with pytest.raises(Exception):
         loading.load_lake(spark, lake_io.scan_scraper_lake(spark, root), path)
-    committed = [os.path.join(d, f) for d, _, files in os.walk(path) for f in files
-                 if f.endswith(".parquet") and "_temporary" not in d]
-    assert committed == []
+    assert loading.read_raw(spark, path) is None
