@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chanlake.functions.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 from chanlake.functions.timestamps import parse_iso_instant
 from chanlake.schemas import RAW_COLUMNS
-from chanlake.sources.batches import append_batch, next_batch_id, read_appended
+from chanlake.sources.batches import append_batch, read_appended
 from chanlake.sources.tables import path_exists
 
 MESSAGE_KEY = ["channel_name", "message_id"]
@@ -61,9 +61,7 @@ def load_lake(spark: SparkSession, lake: DataFrame, raw_root: str) -> int:
     read in FAILFAST mode) appends nothing.  Ids continue above every
     earlier batch, taken from the ledger rather than a scan of the table.
     """
-    batch_id = next_batch_id(spark, raw_root)
-    append_batch(spark, raw_root, lake_to_raw(lake), batch_id)
-    return batch_id
+    return append_batch(spark, raw_root, lake_to_raw(lake))
 
 
 def read_raw(spark: SparkSession, raw_root: str) -> DataFrame | None:
@@ -101,7 +99,7 @@ def load_lake_skip_existing(spark: SparkSession, lake: DataFrame, raw_root: str)
         cond = (candidates["channel_name"].eqNullSafe(keys["channel_name"])
                 & candidates["message_id"].eqNullSafe(keys["message_id"]))
         candidates = candidates.join(keys, cond, "left_anti")
-    append_batch(spark, raw_root, candidates, next_batch_id(spark, raw_root))
+    append_batch(spark, raw_root, candidates)
 
 
 # Incremental loading by lake file, with a load log as the commit record.

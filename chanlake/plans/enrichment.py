@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chanlake.operators import enrichment
 from chanlake.session import work_dir
 from chanlake.schemas import DETECTION_COLUMNS
-from chanlake.sources.batches import append_batch, next_batch_id, read_appended
+from chanlake.sources.batches import append_batch, read_appended
 from chanlake.sources.tables import read_table
 
 
@@ -44,7 +44,7 @@ def enrich_into(spark: SparkSession, image_rows: DataFrame, detector_runs: DataF
         image_rows = image_rows.join(done.select("image_path"), "image_path", "left_anti")
     rows = enrichment.detection_rows(image_rows, detector_runs, detector_classes) \
         .withColumn("created_at", F.current_timestamp())
-    append_batch(spark, table_root, rows, next_batch_id(spark, table_root))
+    append_batch(spark, table_root, rows)
 
 
 def read_detections(spark: SparkSession, table_root: str) -> DataFrame | None:

@@ -31,15 +31,13 @@ def upsert_current_table(spark: SparkSession, root: str, batch: DataFrame) -> No
     """
     old = sinks.read_latest_versions(spark, root, list(history.MESSAGE_KEY))
     if old is None:
-        merged, next_batch = history.current_state(batch), 0
+        merged = history.current_state(batch)
     else:
         keys = batch.select(*[F.col(k).alias(f"_k_{k}") for k in history.MESSAGE_KEY]).distinct()
         cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(keys[f"_k_{k}"]) for k in history.MESSAGE_KEY])
         touched = old.join(keys, cond, "left_semi")
         merged = history.upsert_current(touched, batch)
-        ledger = spark.read.parquet(f"{root}/{sinks.LEDGER}")
-        next_batch = int(ledger.agg(F.max("batch_id")).first()[0]) + 1
-    sinks.append_batch(spark, root, merged, next_batch, with_ids=False)
+    sinks.append_batch(spark, root, merged, with_ids=False)
 
 
 def read_current_table(spark: SparkSession, root: str) -> DataFrame:
