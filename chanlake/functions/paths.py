@@ -21,6 +21,7 @@ def parent_folder(path: Column) -> Column:
 
 
 def file_name(path: Column) -> Column:
+    """The last path element."""
     return F.element_at(F.split(normalize_path(path), "/"), -1)
 
 

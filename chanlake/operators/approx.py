@@ -13,17 +13,20 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_channel_count(fact: DataFrame) -> DataFrame:
+    """Distinct non-NULL channel names, estimated within about 1% (deterministic)."""
     return fact.agg(F.approx_count_distinct("channel_name", DISTINCT_RSD).cast("double")
                     .alias("approx_channels"))
 
 
 def approx_distinct_messages(stg: DataFrame) -> DataFrame:
+    """Per channel: exact staged records and estimated distinct message ids."""
     return stg.groupBy("channel_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("message_id", DISTINCT_RSD).cast("double").alias("approx_messages"))
 
 
 def approx_view_quantiles(current: DataFrame) -> DataFrame:
+    """Per channel: messages with views and sketch-based median and 90th percentile."""
     q = F.percentile_approx("views", [0.5, 0.9], QUANTILE_ACCURACY)
     return (current.where(F.col("views").isNotNull()).groupBy("channel_name")
             .agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"))

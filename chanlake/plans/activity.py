@@ -13,40 +13,49 @@ from chanlake.plans.star import (CHANNEL_DIMENSION_SQL, DATE_DIMENSION_SQL, MESS
 
 
 def channel_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, photo posts and views per channel and UTC day, from staged rows."""
     return activity.channel_daily_activity(inputs.staged(spark, tables_dir))
 
 
 def channel_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each channel posts: posts per channel and UTC hour, with the hour's share."""
     return activity.channel_hourly_profile(inputs.staged(spark, tables_dir))
 
 
 def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting volume by day of week, with the date dimension's names and weekend flag."""
     s = inputs.star(spark, tables_dir)
     return activity.weekday_profile(s.fact, s.dates)
 
 
 def channel_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Views and forwards per channel over the fact table."""
     return activity.channel_engagement(inputs.star(spark, tables_dir).fact)
 
 
 def channel_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels, posts, images and active period per channel type."""
     return activity.channel_type_summary(inputs.star(spark, tables_dir).channels)
 
 
 def filled_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day from the first to the last message day (not after now), posts included."""
     return activity.filled_calendar(inputs.staged(spark, tables_dir))
 
 
 def keyword_daily_trend(spark: SparkSession, tables_dir: str, q: str = DEFAULT_SEARCH_TERM) -> DataFrame:
+    """Daily matches of a search term per channel, to follow a product or offer."""
     s = inputs.star(spark, tables_dir)
     return activity.keyword_daily_trend(s.fact, s.dates, q)
 
 
 def channel_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection rows and images per image channel and category."""
     return reconcile.channel_category_mix(enrichment.detections(spark, tables_dir))
 
 
 def confidence_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Real detections per class and confidence tenth, to pick thresholds."""
     return reconcile.confidence_histogram(enrichment.detections(spark, tables_dir))
 
 

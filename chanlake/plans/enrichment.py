@@ -13,14 +13,17 @@ from chanlake.sources.tables import read_table
 
 
 def images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake images that enrichment scans ('.jpg' files) with their channel and message."""
     return enrichment.scanned_images(read_table(spark, tables_dir, "image_files"))
 
 
 def runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detector's attempts, one row per inference on a file."""
     return read_table(spark, tables_dir, "detector_runs")
 
 
 def classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The detector's class labels."""
     return read_table(spark, tables_dir, "detector_classes")
 
 
@@ -70,20 +73,24 @@ def image_enrichment_incremental(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def failed_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Images whose latest detection attempt failed, listed for a retry."""
     return enrichment.failed_images(images(spark, tables_dir), runs(spark, tables_dir))
 
 
 def per_image_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One category per successfully enriched image from all of its classes."""
     return enrichment.per_image_category(images(spark, tables_dir), runs(spark, tables_dir),
                                          classes(spark, tables_dir))
 
 
 def image_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scannable image with its channel, message id, size and time."""
     return images(spark, tables_dir).select("image_path", "channel_name", "message_id",
                                             "length", "modification_time")
 
 
 def unscanned_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files in the image lake that enrichment skips (name not ending in '.jpg')."""
     return enrichment.unscanned_files(read_table(spark, tables_dir, "image_files"))
 
 

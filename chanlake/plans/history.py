@@ -53,47 +53,58 @@ def current_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_viewed_messages(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_VIEWED_LIMIT) -> DataFrame:
+    """The most viewed messages, each once at its latest view count."""
     check_limit(n, MAX_LIMIT)
     return history.top_viewed(current(spark, tables_dir), n)
 
 
 def edited_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose text or metrics changed between scrapes, first and latest versions."""
     return history.edited_messages(inputs.staged(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str, min_lag_days: int = 30) -> DataFrame:
+    """Messages first scraped long after they were posted."""
     return history.late_arrivals(inputs.staged(spark, tables_dir), min_lag_days)
 
 
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lake records that occur more than once word for word."""
     return history.duplicate_records(inputs.lake(spark, tables_dir))
 
 
 def repeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Texts posted as more than one message, within or across channels."""
     return history.repeated_texts(current(spark, tables_dir))
 
 
 def monthly_channel_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per channel and month with the change from the previous active month."""
     return history.monthly_channel_growth(current(spark, tables_dir))
 
 
 def text_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text length statistics per channel over the current messages."""
     return history.text_length_stats(current(spark, tables_dir))
 
 
 def channel_posting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each channel's longest silence between consecutive posts."""
     return history.channel_posting_gaps(current(spark, tables_dir))
 
 
 def approx_channel_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct channels of the fact (HyperLogLog++)."""
     return approx.approx_channel_count(inputs.star(spark, tables_dir).fact)
 
 
 def approx_distinct_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct messages per channel, with exact record counts."""
     return approx.approx_distinct_messages(inputs.staged(spark, tables_dir))
 
 
 def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of current views per channel."""
     return approx.approx_view_quantiles(current(spark, tables_dir))
 
 

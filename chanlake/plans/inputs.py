@@ -14,10 +14,12 @@ from chanlake.sources.tables import list_files, read_table, read_written, table_
 
 
 def lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lake records table."""
     return read_table(spark, tables_dir, "lake_messages")
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel registry table."""
     return read_table(spark, tables_dir, "channel_catalog")
 
 

@@ -28,10 +28,12 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_no_future_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids of fact messages dated after now."""
     return quality.check_no_future_dates(inputs.star(spark, tables_dir).fact)
 
 
 def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eighteen warehouse checks with status and failure count."""
     s = inputs.star(spark, tables_dir)
     return quality.quality_suite(inputs.raw_rows(spark, tables_dir), s.channels, s.dates, s.fact,
                                  inputs.tracked_channels(spark, tables_dir))

@@ -14,15 +14,18 @@ from chanlake.plans.star import RAW_ROWS_SQL
 
 
 def missing_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Photo messages without a file and image files without a message."""
     return reconcile.missing_images(history.current(spark, tables_dir),
                                     enrichment.image_inventory(spark, tables_dir))
 
 
 def unknown_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lake channels missing from the registry, with unique near matches."""
     return reconcile.unknown_channels(inputs.lake(spark, tables_dir), inputs.catalog(spark, tables_dir))
 
 
 def messages_with_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current messages joined to the category of their image."""
     return reconcile.messages_with_detections(history.current(spark, tables_dir),
                                               enrichment.per_image_category(spark, tables_dir))
 

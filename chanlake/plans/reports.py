@@ -17,15 +17,18 @@ DEFAULT_SEARCH_TERM = "sale"
 
 
 def list_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All channels with type and totals, busiest first, numbered."""
     return analytics.list_channels(inputs.star(spark, tables_dir).channels)
 
 
 def recent_messages(spark: SparkSession, tables_dir: str, n: int = DEFAULT_RECENT_LIMIT) -> DataFrame:
+    """The n newest messages across all channels."""
     return analytics.recent_messages(inputs.star(spark, tables_dir).fact, n)
 
 
 def search_messages(spark: SparkSession, tables_dir: str, q: str = DEFAULT_SEARCH_TERM,
                     limit: int = SEARCH_LIMIT) -> DataFrame:
+    """The 50 newest messages matching a search term (case-insensitive, SQL wildcards)."""
     return analytics.search_messages(inputs.star(spark, tables_dir).fact, q, limit)
 
 
@@ -46,11 +49,13 @@ def channel_messages(spark: SparkSession, tables_dir: str, channel: str | None =
 
 
 def warehouse_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of warehouse totals: messages, photo messages, real detections, channels."""
     return analytics.warehouse_stats(inputs.star(spark, tables_dir).fact,
                                      enrichment.detections(spark, tables_dir))
 
 
 def top_detections(spark: SparkSession, tables_dir: str, n: int = DEFAULT_DETECTIONS_LIMIT) -> DataFrame:
+    """The most detected classes with their mean confidence."""
     return analytics.top_detections(enrichment.detections(spark, tables_dir), n)
 
 

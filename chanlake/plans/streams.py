@@ -20,30 +20,35 @@ def _lake_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lake_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the lake into a fresh raw table, exactly once; the table read back."""
     root = work_dir(spark, "stream-ingest")
     jobs.ingest_lake_stream(_lake_stream(spark, tables_dir), f"{root}/raw", f"{root}/checkpoint")
     return jobs.read_ingested(spark, f"{root}/raw")
 
 
 def stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the lake into a one-row-per-message raw table; the table read back."""
     root = work_dir(spark, "stream-dedup")
     jobs.dedup_lake_stream(_lake_stream(spark, tables_dir), f"{root}/raw", f"{root}/checkpoint")
     return jobs.read_deduplicated(spark, f"{root}/raw")
 
 
 def stream_channel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running posts and photo posts per channel from the streamed lake."""
     root = work_dir(spark, "stream-counts")
     jobs.channel_counts_stream(_lake_stream(spark, tables_dir), f"{root}/counts", f"{root}/checkpoint")
     return sinks.read_upserted(spark, f"{root}/counts")
 
 
 def stream_hourly_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per channel in hourly event-time windows from the streamed lake."""
     root = work_dir(spark, "stream-hourly")
     jobs.hourly_posts_stream(_lake_stream(spark, tables_dir), f"{root}/hourly", f"{root}/checkpoint")
     return sinks.read_upserted(spark, f"{root}/hourly")
 
 
 def stream_image_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections kept equal to each image's latest streamed attempt."""
     root = work_dir(spark, "stream-images")
     attempts = jobs.detector_run_stream(spark, tables_dir, glob="detector_runs.parquet")
     jobs.image_enrichment_stream(attempts, enrichment.images(spark, tables_dir),

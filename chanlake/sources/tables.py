@@ -11,6 +11,7 @@ from chanlake.schemas import TABLE_SCHEMAS
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of an input table in a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -36,10 +37,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 def append_table(df: DataFrame, path: str) -> None:
+    """Append a DataFrame to a Parquet table."""
     write_table(df, path, mode="append")
 
 
 def read_written(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a Parquet table written by the warehouse (schema optional)."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -53,6 +56,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a path exists on the cluster's file system."""
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath))
 

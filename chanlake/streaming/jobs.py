@@ -33,6 +33,7 @@ def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
 
 def lake_stream(spark: SparkSession, folder: str, fmt: str = "parquet", glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of lake records from the files arriving in a folder."""
     return file_stream(spark, folder, LAKE_RECORD, fmt, glob, max_files_per_trigger)
 
 
@@ -56,6 +57,7 @@ def ingest_lake_stream(records: DataFrame, root: str, checkpoint: str, available
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The raw table written by ingest_lake_stream."""
     return sinks.read_appended(spark, root).select(*RAW_COLUMNS)
 
 
@@ -144,4 +146,5 @@ def read_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 def detector_run_stream(spark: SparkSession, folder: str, glob: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of detector attempts from the files arriving in a folder."""
     return file_stream(spark, folder, DETECTOR_RUNS, "parquet", glob, max_files_per_trigger)

@@ -35,5 +35,6 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str])
 
 
 def read_upserted(spark: SparkSession, root: str) -> DataFrame | None:
+    """The current version of an upserted result table."""
     current = current_snapshot(spark, root)
     return read_written(spark, f"{current}/{TABLE}") if current else None
