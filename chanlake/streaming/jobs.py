@@ -13,9 +13,10 @@ from chanlake.operators.staging import stage_messages
 from chanlake.schemas import DETECTION_COLUMNS, DETECTOR_RUNS, LAKE_RECORD, RAW_COLUMNS
 from chanlake.streaming import sinks
 
-# Allowed lateness of event-time windows: wide enough for every record of
-# the lake (posts of 2023 scraped until 2026), so no record is dropped.
-DEFAULT_LATENESS = "3650 days"
+# Allowed lateness of event-time windows.  It must cover the whole span of
+# post dates, far-future dates included (a post dated in year 2999 moves the
+# watermark that far), so that no record is dropped as late.
+DEFAULT_LATENESS = "365000 days"
 
 
 def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",

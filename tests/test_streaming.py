@@ -108,3 +108,21 @@ def test_current_state_upserts_in_any_order(spark):
     expected = history.current_state(stg)
     cols = expected.columns
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(expected, cols))
+
+
+def test_far_future_post_does_not_drop_later_rows(spark):
+    from chanlake.schemas import LAKE_RECORD
+
+    work = tempfile.mkdtemp(prefix="chanlake-stream-")
+    incoming = f"{work}/incoming"
+    # Made-up records: a post dated in year 2999 arrives before ordinary posts.
+    first = [("2024-01-02/a.json", "a", 1, "2999-01-01T00:00:00+00:00", "x", False, None,
+              "2024-01-02T00:00:00.000001+00:00", "{}")]
+    later = [("2024-01-02/a.json", "a", i, f"2023-05-0{i}T10:00:00+00:00", "y", True, None,
+              "2024-01-02T00:00:00.000001+00:00", "{}") for i in range(2, 6)]
+    spark.createDataFrame(first, LAKE_RECORD).coalesce(1).write.mode("append").parquet(incoming)
+    jobs.hourly_posts_stream(jobs.lake_stream(spark, incoming), f"{work}/hourly", f"{work}/cp")
+    spark.createDataFrame(later, LAKE_RECORD).coalesce(1).write.mode("append").parquet(incoming)
+    jobs.hourly_posts_stream(jobs.lake_stream(spark, incoming), f"{work}/hourly", f"{work}/cp")
+    got = sinks.read_upserted(spark, f"{work}/hourly")
+    assert got.agg(F.sum("posts")).first()[0] == 5
