@@ -44,7 +44,8 @@ def channel_messages(spark: SparkSession, tables_dir: str, channel: str | None =
     """Newest messages of one channel; without a channel, of the busiest one."""
     fact = inputs.star(spark, tables_dir).fact
     if channel is None:
-        channel = busiest_channel(fact).first()[0]
+        top = busiest_channel(fact).first()
+        channel = None if top is None else top[0]
     return analytics.channel_messages(fact, channel, n)
 
 

@@ -36,3 +36,13 @@ def test_request_validation_rules(spark):
         1: (10, True, None), 2: (0, True, None), 3: (-1, False, "limit_out_of_range"),
         4: (101, False, "limit_out_of_range"), 5: (20, False, "missing_channel"), 6: (100, True, None),
         7: (50, False, "missing_q"), 8: (50, True, None), 9: (None, True, None), 10: (None, True, None)}
+
+
+def test_channel_messages_on_an_empty_fact(spark):
+    from chanlake.operators import analytics
+    from chanlake.plans.reports import busiest_channel
+
+    fact = spark.createDataFrame([], "message_id long, channel_name string, message_date timestamp, "
+                                     "message_text string, has_image boolean, views int, forwards int")
+    assert busiest_channel(fact).first() is None
+    assert analytics.channel_messages(fact, None, 20).count() == 0
