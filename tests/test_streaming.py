@@ -126,3 +126,23 @@ def test_far_future_post_does_not_drop_later_rows(spark):
     jobs.hourly_posts_stream(jobs.lake_stream(spark, incoming), f"{work}/hourly", f"{work}/cp")
     got = sinks.read_upserted(spark, f"{work}/hourly")
     assert got.agg(F.sum("posts")).first()[0] == 5
+
+
+def test_compaction_keeps_the_resolved_view(spark):
+    from chanlake.sources.batches import compact_versions, read_appended
+
+    folder = tables_dir("odd")
+    work = tempfile.mkdtemp(prefix="chanlake-stream-")
+    incoming = f"{work}/runs"
+    runs = enrichment.runs(spark, folder)
+    bucket = F.abs(F.hash("run_id")) % 2
+    for part in (0, 1):
+        runs.where(bucket == part).coalesce(1).write.mode("append").parquet(incoming)
+        jobs.image_enrichment_stream(jobs.detector_run_stream(spark, incoming), enrichment.images(spark, folder),
+                                     enrichment.classes(spark, folder), f"{work}/det", f"{work}/cp")
+    cols = ["id", "message_id", "channel_name", "image_path", "detected_class", "confidence_score",
+            "image_category"]
+    before = rows_of_spark(jobs.read_enriched(spark, f"{work}/det"), cols)
+    compact_versions(spark, f"{work}/det", ["image_path"], "_tombstone")
+    assert read_appended(spark, f"{work}/det", keep_batch=True).select("batch_id").distinct().count() == 1
+    assert_same_rows(rows_of_spark(jobs.read_enriched(spark, f"{work}/det"), cols), before)
