@@ -7,7 +7,7 @@ the population count of two sketches' XOR whether a pair can be similar
 enough; what passes is confirmed on the full sets.
 
 Work inside a band's bucket stays linear for groups that hang together: each
-member is first compared with the bucket's least member, and only members
+member is first compared with the bucket's central member, and only members
 whose components still differ are compared further.
 """
 
@@ -25,9 +25,10 @@ from chanlake.llm.shared import WordHashes, among, connected_components, read, s
 
 # 28 bands of 5 values miss a pair of similarity 0.8 about once in 70,000.
 BANDS, ROWS = 28, 5
-BINS, SKETCH_BITS = 512, 1024
+# With more bins than most texts have shingles, a sketch is all but exact for them.
+BINS, SKETCH_BITS = 4096, 2048
 # Sketches may be this many standard deviations off before a pair is refused.
-SLACK = 5.0
+SLACK = 3.0
 
 _SEEDS = np.random.default_rng(20240607)
 _FACTORS = _SEEDS.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -58,10 +59,10 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
 
 def odd_sketch(shingles: np.ndarray) -> np.ndarray:
     """Parity bitmap of the least shingle of every bin, as 64-bit integers."""
-    by_bin = np.sort((shingles << np.uint64(55)) | (shingles >> np.uint64(9)))
-    bins = by_bin >> np.uint64(55)
+    by_bin = np.sort((shingles << np.uint64(52)) | (shingles >> np.uint64(12)))
+    bins = by_bin >> np.uint64(52)
     samples = by_bin[np.flatnonzero(np.diff(bins, prepend=np.uint64(BINS)))]
-    spots = (scrambled(samples) >> np.uint64(54)).astype(np.int64)
+    spots = (scrambled(samples) >> np.uint64(53)).astype(np.int64)
     return np.packbits(np.bincount(spots, minlength=SKETCH_BITS) & 1).view(np.int64)
 
 
@@ -114,7 +115,7 @@ def _can_be_similar(a: str, b: str, threshold: int) -> Column:
     apart = f"({used} * {1 - j} * (1 + {second}))"
     ones = f"({SKETCH_BITS / 2} * (1 - exp(-{apart} * {2 / SKETCH_BITS})))"
     spread = f"sqrt(pow(1 + {second}, 2) * {used} * {j * (1 - j)} * {second} + {2 / SKETCH_BITS} * {apart} * {apart})"
-    return F.expr(f"({flips}) <= {ones} + 1 + {SLACK} * {spread}")
+    return F.expr(f"({flips}) <= {ones} + 1.5 + {SLACK} * {spread}")
 
 
 def _flips(a: str, b: str) -> Column:
@@ -149,13 +150,17 @@ def near_duplicate_groups(documents: DataFrame, threshold: int = 80) -> DataFram
                                   (F.col("doc_id") == F.col("first_id")) & (F.col("set_id") == F.col("s")), "left_semi")
                   .dropDuplicates(["doc_id", "set_id"]).drop("set_id"), "heads")
     members = heads.select(F.explode("bands").alias("band"), "doc_id")
-    shared = (members.groupBy("band").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-              .where("n > 1"))
-    members = saved(members.join(shared.drop("n"), "band"), "bands")
-
-    # Each document against the least members of its buckets: the likeliest link first.
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = saved(members.join(shared, "band"), "bands")
+
+    # Each document against the centres of its buckets: the members that share
+    # most buckets with others, as the text that copies were made from does.
+    met = members.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    centres = members.join(met, "doc_id").groupBy("band").agg(F.max_by("doc_id", F.struct("met", "doc_id")).alias("centre"))
+    members = members.drop("n")
     traits = heads.select("doc_id", "n_shingles", "sketch")
-    pairs = members.where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).distinct()
+    pairs = (members.join(centres, "band").where("doc_id != centre")
+             .select(F.col("doc_id").alias("a"), F.col("centre").alias("b")).distinct())
     near = (pairs.join(traits.alias("x"), F.col("a") == F.col("x.doc_id"))
             .join(traits.alias("y"), F.col("b") == F.col("y.doc_id")).where(_can_be_similar("x", "y", threshold))
             .select("a", "b", _flips("x", "y").alias("flips")))
