@@ -13,6 +13,7 @@ import base64
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,24 +32,38 @@ SHARD_SEQUENCES = 8192
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Ids are below 65,536, so two bytes hold one.
-DTYPE = np.dtype("<u2")
+DTYPE = np.dtype("u2")
 
 
-class Tokenizer:
-    """Byte-level BPE from a file of ranks; the first free id ends a document."""
+class WordIds(dict):
+    """Token ids of words that follow a space, as bytes, remembered up to a fixed number of words."""
 
     LIMIT = 1_000_000
 
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.LIMIT:
+            self.clear()
+        ids = self[word] = self.encode(f" {word}")
+        return ids
+
+
+class Tokenizer:
+    """Byte-level BPE from a file of ranks; the first free id ends a document."""
+
     def __init__(self, ranks: bytes):
         known = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines()) if a}
         self.end = len(known)
         if self.end >= 65_536:
             raise ValueError("token ids must fit two bytes")
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
-        self.words: dict[str, bytes] = {}
+        self.words = WordIds(self._encode)
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), DTYPE).tobytes()
+        return array("H", self.encoding.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The whole text's ids as bytes.
@@ -59,15 +74,7 @@ class Tokenizer:
         if re.search(r"\s ", text):
             return self._encode(text)
         first, *rest = text.split(" ")
-        words, out = self.words, [self._encode(first)]
-        for word in rest:
-            ids = words.get(word)
-            if ids is None:
-                if len(words) >= self.LIMIT:
-                    words.clear()
-                ids = words[word] = self._encode(f" {word}")
-            out.append(ids)
-        return b"".join(out)
+        return b"".join([self._encode(first), *map(self.words.__getitem__, rest)])
 
     def decode(self, ids: np.ndarray) -> str:
         return self.encoding.decode(ids.tolist())
