@@ -24,15 +24,22 @@ def metric_texts(raw: Column, fields=METRIC_FIELDS) -> Column:
 
     A struct of string fields: a JSON value of any type arrives as its text
     (numbers as written, strings unquoted); JSON null, a missing key, '{}'
-    or text that is not a JSON object give NULL fields.
+    or text that is not one JSON object give NULL fields.
     """
-    schema = ", ".join(f"`{f}` STRING" for f in fields)
-    return F.from_json(raw, schema, {"mode": "PERMISSIVE"})
+    schema = ", ".join(f"`{f}`: STRING" for f in fields)
+    values = F.from_json(_listed(raw), f"ARRAY<STRUCT<{schema}>>", {"mode": "PERMISSIVE"})
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
+def _listed(raw: Column) -> Column:
+    """The text as the only value of a JSON list: parsers ignore what follows a value, but not inside a list."""
+    return F.concat(F.lit("["), raw, F.lit("]"))
 
 
 def payload_variant(raw: Column) -> Column:
-    """The payload as a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(raw)
+    """The payload as a VARIANT; NULL when the text is not one valid JSON value."""
+    values = F.try_parse_json(_listed(raw))
+    return F.when(F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant"))
 
 
 def is_json_object(variant: Column) -> Column:
@@ -45,7 +52,8 @@ def is_integer_value(variant_field: Column) -> Column:
     kind = F.schema_of_variant(variant_field)
     as_text = F.variant_get(variant_field, "$", "string")
     return kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (
-        (kind == "STRING") & as_text.rlike(INTEGER_TEXT))
+        # an integer beyond 64 bits is a decimal of at least 19 digits
+        kind.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$") | (kind == "STRING")) & as_text.rlike(INTEGER_TEXT)
 
 
 def field_present(variant_field: Column) -> Column:

@@ -8,19 +8,24 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A trailing zone designator: Z, +hh:mm, +hhmm or +hh.
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+# Date; then perhaps hour and minute; perhaps seconds; perhaps Z, +hh:mm, +hhmm or +hh.
+_DAY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
+_ZONE = r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_INSTANT = _DAY + r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?" + _ZONE + "?)?$"
 
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 text to a UTC instant; text without an offset is taken as UTC.
 
-    NULL or unparseable text gives NULL instead of failing the job.  Text
-    without a zone gets 'Z' appended, so the session time zone never
-    matters; the parse itself is Spark's native timestamp cast.
+    NULL or unparseable text gives NULL instead of failing the job.  A date
+    alone is its midnight.  Missing seconds and a missing zone are added, so
+    the session time zone never matters; the parse itself is Spark's native
+    timestamp cast.
     """
-    zoned = F.when(text.rlike(_ZONE_SUFFIX), text).otherwise(F.concat(text, F.lit("Z")))
-    return zoned.try_cast("timestamp")
+    timed = F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00"))).otherwise(text)
+    full = F.regexp_replace(timed, _DAY + "([T ][0-9]{2}:[0-9]{2})" + _ZONE + "?$", "$1$2:00$3")
+    zoned = F.when(full.rlike(":[0-9.]+$") & ~full.rlike("[+-][0-9]{2}:[0-9]{2}$"), F.concat(full, F.lit("Z"))).otherwise(full)
+    return F.when(text.rlike(_INSTANT), zoned.try_cast("timestamp"))
 
 
 def utc_wall_clock(instant: Column) -> Column:

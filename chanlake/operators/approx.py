@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# Size of the sketches per channel, as a power of two; small counts are all but exact.
+SKETCH_BITS = 14
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -22,7 +24,8 @@ def approx_distinct_messages(stg: DataFrame) -> DataFrame:
     """Per channel: exact staged records and estimated distinct message ids."""
     return stg.groupBy("channel_name").agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("message_id", DISTINCT_RSD).cast("double").alias("approx_messages"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("message_id", SKETCH_BITS)), F.lit(0))
+        .cast("double").alias("approx_messages"))
 
 
 def approx_view_quantiles(current: DataFrame) -> DataFrame:

@@ -153,7 +153,7 @@ def _detector_runner(detector_factory):
                     errors.append(None)
                 except Exception as exc:
                     boxes.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}"[:1000])
+                    errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"image_path": pdf["image_path"], "boxes": boxes, "error": errors})
 
     return run

@@ -82,10 +82,10 @@ def tracked_channel_freshness(raw_rows: DataFrame, catalog: DataFrame, now, max_
         F.max("scraped_at").alias("last_scraped_at"))
     tracked = catalog.where(F.col("tracked")).select("channel_name", "channel_type")
     joined = tracked.join(stats, "channel_name", "left")
-    age = F.floor((F.unix_micros(instant_literal(now)) - F.unix_micros("last_scraped_at"))
-                  / F.lit(86_400_000_000)).cast("int")
+    exact_age = (F.unix_micros(instant_literal(now)) - F.unix_micros("last_scraped_at")) / F.lit(86_400_000_000)
+    age = F.floor(exact_age).cast("int")
     status = (F.when(F.col("last_scraped_at").isNull(), F.lit("never_scraped"))
-              .when(age > max_age_days, F.lit("stale")).otherwise(F.lit("fresh")))
+              .when(exact_age > max_age_days, F.lit("stale")).otherwise(F.lit("fresh")))
     return joined.select("channel_name", "channel_type",
                          F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
                          "last_post_date", "last_scraped_at", age.alias("days_since_scrape"),
@@ -118,11 +118,10 @@ def repost_spread(current: DataFrame) -> DataFrame:
     Texts are trimmed as in repeated_texts; only texts held by at least two
     messages count.  One row per (text, channel): that channel's first post
     of the text, its posts of it, and the hours after the text's very first
-    post.  Messages are reduced to one row per (text, channel) before any
+    post (NULL where none of its posts has a date).  Messages are reduced to one row per (text, channel) before any
     window, so a window holds one text's channels, never its messages.
     """
-    texts = current.where(F.col("message_text").isNotNull() & (F.length("message_text") > 0)
-                          & F.col("message_date").isNotNull()) \
+    texts = current.where(F.col("message_text").isNotNull() & (F.length("message_text") > 0)) \
         .select(trim_white_space(F.col("message_text")).alias("text"), "channel_name", "message_date")
     per_channel = texts.groupBy("text", "channel_name").agg(
         F.count(F.lit(1)).alias("posts"), F.min("message_date").alias("first_post"))

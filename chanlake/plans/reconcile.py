@@ -84,7 +84,7 @@ j AS (SELECT c.channel_name, c.channel_type, CAST(coalesce(s.records, 0) AS BIGI
                   AS INTEGER) AS days_since_scrape
       FROM channel_catalog c LEFT JOIN s ON s.channel_name = c.channel_name WHERE c.tracked)
 SELECT *, CASE WHEN last_scraped_at IS NULL THEN 'never_scraped'
-               WHEN days_since_scrape > 30 THEN 'stale' ELSE 'fresh' END AS status FROM j
+               WHEN epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(last_scraped_at) > 30 * 86400000000 THEN 'stale' ELSE 'fresh' END AS status FROM j
 """
 
 PHOTO_ENRICHMENT_COVERAGE_SQL = f"""
@@ -118,7 +118,7 @@ _WS_SQL = (r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}
 REPOST_SPREAD_SQL = f"""
 WITH t AS (SELECT regexp_replace(message_text, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') AS text, channel_name, message_date
            FROM ({CURRENT_MESSAGES_SQL}) c
-           WHERE message_text IS NOT NULL AND length(message_text) > 0 AND message_date IS NOT NULL),
+           WHERE message_text IS NOT NULL AND length(message_text) > 0),
 pc AS (SELECT text, channel_name, CAST(count(*) AS BIGINT) AS posts, min(message_date) AS first_post
        FROM t GROUP BY 1, 2),
 w AS (SELECT *, sum(posts) OVER (PARTITION BY text) AS messages, min(first_post) OVER (PARTITION BY text) AS origin

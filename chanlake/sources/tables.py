@@ -61,6 +61,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when a path is a folder on the cluster's file system."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     """(path, size, modification time) of every file below path (or of path itself)."""
     fs, hpath = _fs(spark, path)

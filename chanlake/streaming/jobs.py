@@ -11,12 +11,13 @@ from chanlake.operators.history import MESSAGE_KEY
 from chanlake.operators.loading import earliest_per_message, lake_to_raw
 from chanlake.operators.staging import stage_messages
 from chanlake.schemas import DETECTION_COLUMNS, DETECTOR_RUNS, LAKE_RECORD, RAW_COLUMNS
+from chanlake.sources.tables import is_folder
 from chanlake.streaming import sinks
 
 # Allowed lateness of event-time windows.  It must cover the whole span of
-# post dates, far-future dates included (a post dated in year 2999 moves the
+# post dates, far-future dates included (a post dated in year 9999 moves the
 # watermark that far), so that no record is dropped as late.
-DEFAULT_LATENESS = "365000 days"
+DEFAULT_LATENESS = "3650000 days"
 
 
 def file_stream(spark: SparkSession, folder: str, schema, fmt: str = "parquet",
@@ -38,6 +39,19 @@ def lake_stream(spark: SparkSession, folder: str, fmt: str = "parquet", glob: st
     return file_stream(spark, folder, LAKE_RECORD, fmt, glob, max_files_per_trigger)
 
 
+def table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stream of a Parquet table, whether it is one file or a folder of part files."""
+    if is_folder(spark, path):
+        return file_stream(spark, path, schema)
+    folder, _, name = path.rpartition("/")
+    return file_stream(spark, folder, schema, glob=name)
+
+
+def _columns(table: DataFrame | None, columns: list[str]) -> DataFrame | None:
+    """The table's columns; None as long as nothing has arrived."""
+    return None if table is None else table.select(*columns)
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -59,7 +73,7 @@ def ingest_lake_stream(records: DataFrame, root: str, checkpoint: str, available
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The raw table written by ingest_lake_stream."""
-    return sinks.read_appended(spark, root).select(*RAW_COLUMNS)
+    return _columns(sinks.read_appended(spark, root), RAW_COLUMNS)
 
 
 def dedup_lake_stream(records: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -82,7 +96,7 @@ def dedup_lake_stream(records: DataFrame, root: str, checkpoint: str, available_
 
 def read_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """The deduplicated raw table: each message's newest version."""
-    return sinks.read_latest_versions(spark, root, list(MESSAGE_KEY)).select(*RAW_COLUMNS)
+    return _columns(sinks.read_latest_versions(spark, root, list(MESSAGE_KEY)), RAW_COLUMNS)
 
 
 def channel_counts_stream(records: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -142,7 +156,7 @@ def image_enrichment_stream(attempts: DataFrame, images: DataFrame, classes: Dat
 
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The detections table: every image's rows from its newest version."""
-    return sinks.read_latest_versions(spark, root, ["image_path"], "_tombstone").select(*DETECTION_COLUMNS)
+    return _columns(sinks.read_latest_versions(spark, root, ["image_path"], "_tombstone"), DETECTION_COLUMNS)
 
 
 def detector_run_stream(spark: SparkSession, folder: str, glob: str | None = None,
