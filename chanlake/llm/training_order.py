@@ -15,6 +15,7 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -143,50 +144,40 @@ def write_shards(documents: DataFrame, root: str, ranks_path: str, key: int = 1,
                  shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Write all texts as sequences of token ids below root, in a keyed random order.
 
-    documents must come from a stored table: it is read twice, first to count
-    the sequences of each task, then to write them, and a task that finds
-    another number of sequences fails.  Returns slot, sequence, shard (file
-    name), position (in bytes) and doc_ids, one row per sequence.  A text
-    that is NULL or empty gives no tokens; a row without doc_id is written
-    but not listed.  Repeated rows are written each time.  The last sequence
-    of a task is filled up with the end token.
+    Texts are tokenised once; the packed sequences are kept in a table of
+    their own, so their number is known before the first one gets its slot.
+    Returns slot, sequence, shard (file name), position (in bytes) and
+    doc_ids, one row per sequence.  A text that is NULL or empty gives no
+    tokens; a row without doc_id is written but not listed.  Repeated rows
+    are written each time.  The last sequence of a task is filled up with the
+    end token.
     """
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     with open(ranks_path, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = sum(1 for _ in _packed(batches, Tokenizer(ranks.value), length))
-        yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "n": [n]})
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        task, done = TaskContext.get().partitionId(), 0
+        sequences = _packed(batches, Tokenizer(ranks.value), length)
+        while rows := list(islice(sequences, 2000)):
+            yield pd.DataFrame({"task": task, "place": np.arange(done, done + len(rows)),
+                                "doc_ids": [r[1] for r in rows], "tokens": [r[0] for r in rows]})
+            done += len(rows)
 
+    packed = saved(docs.mapInPandas(pack, "task int, place long, doc_ids array<long>, tokens binary"), "sequences")
     # one row per task
-    counts = {r["task"]: r["n"] for r in docs.mapInPandas(count, "task int, n long").collect()}
+    counts = {r["task"]: r["count"] for r in packed.groupBy("task").count().collect()}
     offsets, total = {}, 0
     for task in sorted(counts):
         offsets[task] = total
         total += counts[task]
     order = Permutation(total, key)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task = TaskContext.get().partitionId()
-        done, rows = 0, []
-
-        def frame() -> pd.DataFrame:
-            numbers = np.arange(offsets[task] + done - len(rows), offsets[task] + done)
-            return pd.DataFrame({"slot": order.slots(numbers), "sequence": numbers,
-                                 "doc_ids": [r[1] for r in rows], "tokens": [r[0] for r in rows]})
-
-        for row in _packed(batches, Tokenizer(ranks.value), length):
-            rows.append(row)
-            done += 1
-            if len(rows) == 2000:
-                yield frame()
-                rows = []
-        if done != counts.get(task, 0):
-            raise RuntimeError("the documents changed while they were written; write them to a table first")
-        if rows:
-            yield frame()
+    @F.pandas_udf("slot long, sequence long")
+    def place(task: pd.Series, place: pd.Series) -> pd.DataFrame:
+        numbers = (task.map(offsets) + place).to_numpy(np.int64)
+        return pd.DataFrame({"slot": order.slots(numbers), "sequence": numbers})
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = arrow_fs.FileSystem.from_uri(root)
@@ -212,7 +203,7 @@ def write_shards(documents: DataFrame, root: str, ranks_path: str, key: int = 1,
         if out:
             close()
 
-    placed = docs.mapInPandas(place, "slot long, sequence long, doc_ids array<long>, tokens binary")
+    placed = packed.select(place("task", "place").alias("at"), "doc_ids", "tokens").select("at.*", "doc_ids", "tokens")
     shards = max(1, -(-total // shard_sequences))
     in_order = (placed.repartitionById(shards, F.floor(F.col("slot") / shard_sequences).cast("int"))
                 .sortWithinPartitions("slot"))
