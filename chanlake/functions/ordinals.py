@@ -11,15 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# At most 65,536 buckets: the offsets table stays small enough to broadcast.
-PREFIX_BYTES = 2
-
-
-def text_prefix_bucket(text: Column) -> Column:
-    """First bytes of the UTF-8 text: ordered like the text in binary order."""
-    return F.substring(F.encode(text, "UTF-8"), 1, PREFIX_BYTES)
-
-
 def year_bucket(ts: Column) -> Column:
     """Calendar year: ordered like the timestamp."""
     return F.year(ts)

@@ -7,17 +7,12 @@ only lake files absent from a load log, committing each run's files at once.
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.functions.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
 from chanlake.functions.timestamps import parse_iso_instant
 from chanlake.schemas import RAW_COLUMNS
-from chanlake.sources.batches import append_batch, read_appended
-from chanlake.sources.tables import path_exists
+from chanlake.sources.batches import append_batch, committed, next_batch_id, read_appended
 
 MESSAGE_KEY = ["channel_name", "message_id"]
 
@@ -102,54 +97,31 @@ def load_lake_skip_existing(spark: SparkSession, lake: DataFrame, raw_root: str)
     append_batch(spark, raw_root, candidates)
 
 
-# Incremental loading by lake file, with a load log as the commit record.
-LOG_DIR = "_load_log"
-DATA_DIR = "data"
-
-
-def committed_raw(spark: SparkSession, root: str) -> DataFrame | None:
-    """Rows of every committed batch: batches not in the load log are ignored."""
-    log_path = f"{root}/{LOG_DIR}"
-    if not path_exists(spark, log_path):
-        return None
-    log = spark.read.parquet(log_path)
-    batches = log.select("batch").distinct()
-    data = spark.read.parquet(f"{root}/{DATA_DIR}")
-    return data.join(F.broadcast(batches), "batch", "left_semi").drop("batch")
+# Incremental loading by lake file: each batch's files are listed beside its rows.
+FILES = "files"
 
 
 def load_new_files(spark: SparkSession, lake: DataFrame, root: str,
                    max_files: int | None = None) -> int:
-    """Load the lake files absent from the load log; returns files loaded.
+    """Load the lake files not loaded yet as one batch; returns how many.
 
-    Each run writes its rows as one batch folder, then appends one log row
-    per file (file, batch, records).  Readers see only logged batches, so a
-    run stopped before its log append leaves nothing visible and the next
-    run loads those files again.  A logged file is never loaded again.
-    max_files bounds the files taken by one run.
+    The batch's file list (source_file, records) is written before its rows,
+    and both count only once the batch is ledgered: a run stopped earlier
+    leaves nothing visible and the next run takes the same files again.
+    max_files bounds the files taken by one run.  read_appended gives the rows.
     """
-    log_path = f"{root}/{LOG_DIR}"
-    files = lake.select("source_file").distinct()
-    if path_exists(spark, log_path):
-        done = spark.read.parquet(log_path).select("source_file")
-        files = files.join(done, "source_file", "left_anti")
+    files = lake.groupBy("source_file").agg(F.count(F.lit(1)).alias("records"))
+    loaded = committed(spark, root, FILES)
+    if loaded is not None:
+        files = files.join(loaded, files["source_file"].eqNullSafe(loaded["source_file"]), "left_anti")
     if max_files is not None:
         files = files.orderBy("source_file").limit(max_files)
-    batch = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
-    batch_dir = f"{root}/{DATA_DIR}/batch={batch}"
-    # A per-run cap bounds the file list before it runs; otherwise count it.
-    capped = max_files is not None and max_files <= MAX_BROADCAST_ROWS
-    pending = lake.join(F.broadcast(files) if capped else broadcast_if_small(files), "source_file", "left_semi")
-    committed = committed_raw(spark, root)
-    base = 0 if committed is None else int(committed.agg(F.max("id")).first()[0] or 0)
-    rows = with_row_ids(lake_to_raw(pending, keep_source_file=True), base)
-    rows.write.mode("overwrite").parquet(batch_dir)
-    written = spark.read.parquet(batch_dir)
-    counts = written.groupBy("source_file").agg(F.count(F.lit(1)).alias("records"))
-    n_files = counts.count()
-    if n_files == 0:
-        return 0
-    (counts.withColumn("batch", F.lit(batch))
-     .withColumn("loaded_at", F.current_timestamp())
-     .coalesce(1).write.mode("append").parquet(log_path))
+    batch_id = next_batch_id(spark, root)
+    listed = f"{root}/{FILES}/batch_id={batch_id}"
+    files.write.mode("overwrite").parquet(listed)
+    taken = spark.read.schema(files.schema).parquet(listed)
+    n_files = taken.count()
+    if n_files:
+        pending = lake.join(taken, lake["source_file"].eqNullSafe(taken["source_file"]), "left_semi")
+        append_batch(spark, root, lake_to_raw(pending, keep_source_file=True), batch_id)
     return n_files

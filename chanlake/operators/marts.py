@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.functions.sizing import MAX_BROADCAST_ROWS, broadcast_if_small
-from chanlake.functions.ordinals import consecutive_keys, text_prefix_bucket, year_bucket
+from chanlake.functions.ordinals import consecutive_keys, ordered_positions, year_bucket
 from chanlake.schemas import DIM_CHANNELS_COLUMNS, DIM_DATES_COLUMNS, FCT_COLUMNS
 
 OTHER_TYPE = "Other"
@@ -17,11 +16,10 @@ def channel_types(catalog: DataFrame) -> DataFrame:
     return catalog.select("channel_name", "channel_type")
 
 
-def dim_channels(stg: DataFrame, catalog: DataFrame) -> DataFrame:
+def channel_totals(stg: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per staged channel_name (NULL is one row) with totals and type.
 
-    channel_key runs 1..n in binary order of the name, NULL last.  The type
-    is the registry's for the exactly equal name, else 'Other'.
+    The type is the registry's for the exactly equal name, else 'Other'.
     """
     stats = stg.groupBy("channel_name").agg(
         F.min("message_date").alias("first_post_date"),
@@ -30,13 +28,16 @@ def dim_channels(stg: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum(F.col("has_image").cast("int")).cast("bigint").alias("total_images"),
     )
     types = channel_types(catalog).withColumnRenamed("channel_name", "_cat_name")
-    typed = stats.join(types, stats["channel_name"] == types["_cat_name"], "left").select(
+    return stats.join(types, stats["channel_name"] == types["_cat_name"], "left").select(
         stats["channel_name"],
         F.coalesce(types["channel_type"], F.lit(OTHER_TYPE)).alias("channel_type"),
         "first_post_date", "last_post_date", "total_posts", "total_images")
-    keyed = consecutive_keys(typed, "channel_name", "channel_key",
-                             text_prefix_bucket(F.col("channel_name")))
-    return keyed.select(*DIM_CHANNELS_COLUMNS)
+
+
+def dim_channels(stg: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The channel totals with channel_key 1..n in binary order of the name, NULL last."""
+    keyed = ordered_positions(channel_totals(stg, catalog), [F.col("channel_name").asc_nulls_last()], "channel_key")
+    return keyed.withColumn("channel_key", F.col("channel_key").cast("bigint")).select(*DIM_CHANNELS_COLUMNS)
 
 
 def calendar_attributes(day):
@@ -66,18 +67,14 @@ def dim_dates(stg: DataFrame) -> DataFrame:
         .select(*DIM_DATES_COLUMNS)
 
 
-def fct_messages(stg: DataFrame, channels: DataFrame, dates: DataFrame,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def fct_messages(stg: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
     """Every staged row with its channel and date keys (NULL never matches).
 
-    Each dimension is broadcast when its row count is within
-    max_broadcast_rows, so the staged rows are joined where they lie and
-    never shuffled; a larger dimension falls back to a shuffle join.
+    Pass dimensions read from written tables: Spark then knows their size in
+    bytes and broadcasts the small ones, so staged rows are joined where they lie.
     """
-    ck = broadcast_if_small(channels.select(F.col("channel_name").alias("_ck_name"), "channel_key"),
-                            max_broadcast_rows)
-    dk = broadcast_if_small(dates.select(F.col("full_date").alias("_dk_day"), "date_key"),
-                            max_broadcast_rows)
+    ck = channels.select(F.col("channel_name").alias("_ck_name"), "channel_key")
+    dk = dates.select(F.col("full_date").alias("_dk_day"), "date_key")
     joined = (stg.join(ck, stg["channel_name"] == ck["_ck_name"], "left")
               .join(dk, F.col("message_day") == dk["_dk_day"], "left"))
     return joined.select(*FCT_COLUMNS)

@@ -12,7 +12,7 @@ from chanlake.operators import approx, history
 from chanlake.plans import inputs
 from chanlake.plans.star import STAGED_MESSAGES_SQL
 from chanlake.session import work_dir
-from chanlake.streaming import sinks
+from chanlake.sources import batches
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def upsert_current_table(spark: SparkSession, root: str, batch: DataFrame) -> No
     message to its newest version, so an upsert costs the batch, not the
     table, and an older scrape never replaces a newer one.
     """
-    old = sinks.read_latest_versions(spark, root, list(history.MESSAGE_KEY))
+    old = batches.read_latest_versions(spark, root, list(history.MESSAGE_KEY))
     if old is None:
         merged = history.current_state(batch)
     else:
@@ -37,12 +37,12 @@ def upsert_current_table(spark: SparkSession, root: str, batch: DataFrame) -> No
         cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(keys[f"_k_{k}"]) for k in history.MESSAGE_KEY])
         touched = old.join(keys, cond, "left_semi")
         merged = history.upsert_current(touched, batch)
-    sinks.append_batch(spark, root, merged, with_ids=False)
+    batches.append_batch(spark, root, merged, with_ids=False)
 
 
 def read_current_table(spark: SparkSession, root: str) -> DataFrame:
     """The current-state table: each message's newest version."""
-    return sinks.read_latest_versions(spark, root, list(history.MESSAGE_KEY))
+    return batches.read_latest_versions(spark, root, list(history.MESSAGE_KEY))
 
 
 def current_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,14 +33,9 @@ def raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake_to_raw(lake(spark, tables_dir))
 
 
-def staged_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows derived directly from the lake (not stored)."""
-    return stage_messages(raw_rows(spark, tables_dir))
-
-
 def staged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows, read from the star built for these inputs."""
-    return star(spark, tables_dir).stg
+    """Staged rows derived from the lake, with only the columns a job asks for."""
+    return stage_messages(raw_rows(spark, tables_dir))
 
 
 class Star:

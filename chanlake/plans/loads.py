@@ -9,6 +9,7 @@ from chanlake.plans import inputs
 from chanlake.plans.star import RAW_ROWS_SQL
 from chanlake.schemas import RAW_MESSAGES
 from chanlake.session import work_dir
+from chanlake.sources.batches import read_appended
 
 
 def lake_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def lake_load_incremental(spark: SparkSession, tables_dir: str, files_per_run: i
     while loading.load_new_files(spark, lake, root, max_files=files_per_run) > 0:
         pass
     loading.load_new_files(spark, lake, root, max_files=files_per_run)
-    out = loading.committed_raw(spark, root)
+    out = read_appended(spark, root)
     return out.select("id", "source_file", *[c for c in RAW_MESSAGES.fieldNames() if c != "id"])
 
 

@@ -14,7 +14,7 @@ from chanlake.plans import enrichment
 from chanlake.schemas import DETECTOR_RUNS, LAKE_RECORD, RAW_MESSAGES
 from chanlake.session import work_dir
 from chanlake.sources.tables import table_path
-from chanlake.streaming import jobs, sinks
+from chanlake.streaming import jobs
 
 
 # What a job returns when its input has no rows.
@@ -50,14 +50,14 @@ def stream_channel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running posts and photo posts per channel from the streamed lake."""
     root = work_dir(spark, "stream-counts")
     jobs.channel_counts_stream(_lake_stream(spark, tables_dir), f"{root}/counts", f"{root}/checkpoint")
-    return _or_empty(spark, sinks.read_upserted(spark, f"{root}/counts"), COUNTS)
+    return _or_empty(spark, jobs.read_channel_counts(spark, f"{root}/counts"), COUNTS)
 
 
 def stream_hourly_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per channel in hourly event-time windows from the streamed lake."""
     root = work_dir(spark, "stream-hourly")
     jobs.hourly_posts_stream(_lake_stream(spark, tables_dir), f"{root}/hourly", f"{root}/checkpoint")
-    return _or_empty(spark, sinks.read_upserted(spark, f"{root}/hourly"), HOURLY)
+    return _or_empty(spark, jobs.read_hourly_posts(spark, f"{root}/hourly"), HOURLY)
 
 
 def stream_image_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:

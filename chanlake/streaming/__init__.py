@@ -2,5 +2,5 @@
 
 Progress lives in each query's checkpoint folder, so a stopped query resumes
 where it stopped.  Appends are idempotent per micro-batch and stateful
-results are upserted by key, so a replayed micro-batch never doubles rows.
+results are appended as new versions by key, so a replayed micro-batch never doubles rows.
 """

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.functions.sizing import broadcast_if_small
 from chanlake.operators import enrichment
 from chanlake.operators.history import MESSAGE_KEY
 from chanlake.operators.loading import earliest_per_message, lake_to_raw
 from chanlake.operators.staging import stage_messages
 from chanlake.schemas import DETECTION_COLUMNS, DETECTOR_RUNS, LAKE_RECORD, RAW_COLUMNS
+from chanlake.sources import batches
 from chanlake.sources.tables import is_folder
-from chanlake.streaming import sinks
 
 # Allowed lateness of event-time windows.  It must cover the whole span of
 # post dates, far-future dates included (a post dated in year 9999 moves the
@@ -66,14 +65,14 @@ def ingest_lake_stream(records: DataFrame, root: str, checkpoint: str, available
     spark = records.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(spark, root, lake_to_raw(batch), batch_id)
+        batches.append_batch(spark, root, lake_to_raw(batch), batch_id)
 
     return _run(records.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The raw table written by ingest_lake_stream."""
-    return _columns(sinks.read_appended(spark, root), RAW_COLUMNS)
+    return _columns(batches.read_appended(spark, root), RAW_COLUMNS)
 
 
 def dedup_lake_stream(records: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -89,14 +88,14 @@ def dedup_lake_stream(records: DataFrame, root: str, checkpoint: str, available_
     best = earliest_per_message(lake_to_raw(records))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(spark, root, batch, batch_id)
+        batches.append_batch(spark, root, batch, batch_id)
 
     return _run(best.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def read_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """The deduplicated raw table: each message's newest version."""
-    return _columns(sinks.read_latest_versions(spark, root, list(MESSAGE_KEY)), RAW_COLUMNS)
+    return _columns(batches.read_latest_versions(spark, root, list(MESSAGE_KEY)), RAW_COLUMNS)
 
 
 def channel_counts_stream(records: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -106,11 +105,16 @@ def channel_counts_stream(records: DataFrame, root: str, checkpoint: str, availa
         F.count(F.lit(1)).alias("posts"), F.count_if(F.col("has_image")).alias("images"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(spark, root, batch, ["channel_name"])
+        batches.append_batch(spark, root, batch, batch_id, with_ids=False)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
+def read_channel_counts(spark: SparkSession, root: str) -> DataFrame | None:
+    """Each channel's newest counts; None before the first record."""
+    return batches.read_latest_versions(spark, root, ["channel_name"])
+
+
 def hourly_posts_stream(records: DataFrame, root: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
                         available_now: bool = True):
     """Posts per channel in tumbling UTC hours of message_date, with a lateness bound."""
@@ -122,11 +126,16 @@ def hourly_posts_stream(records: DataFrame, root: str, checkpoint: str, lateness
                .select("channel_name", F.col("w.start").alias("window_start"), "posts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert(spark, root, batch, ["channel_name", "window_start"])
+        batches.append_batch(spark, root, batch, batch_id, with_ids=False)
 
     return _run(windows.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
+def read_hourly_posts(spark: SparkSession, root: str) -> DataFrame | None:
+    """Each channel-hour's newest count; None before the first record."""
+    return batches.read_latest_versions(spark, root, ["channel_name", "window_start"])
+
+
 def image_enrichment_stream(attempts: DataFrame, images: DataFrame, classes: DataFrame, root: str,
                             checkpoint: str, available_now: bool = True):
     """Keep each image's detection rows equal to those of its latest attempt seen so far.
@@ -140,8 +149,10 @@ def image_enrichment_stream(attempts: DataFrame, images: DataFrame, classes: Dat
     latest = enrichment.latest_attempts(attempts)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # several steps below use the batch; its streaming state is worked out once
+        batch.persist()
         touched = batch.select("image_path").distinct()
-        scoped = images.join(broadcast_if_small(touched), "image_path", "left_semi")
+        scoped = images.join(touched, "image_path", "left_semi")
         rows = (enrichment.detection_rows_from_latest(scoped, batch, classes)
                 .withColumn("created_at", F.current_timestamp())
                 .withColumn("_tombstone", F.lit(False)))
@@ -149,14 +160,15 @@ def image_enrichment_stream(attempts: DataFrame, images: DataFrame, classes: Dat
             *[F.col("image_path") if c == "image_path" else F.lit(None).cast(t).alias(c)
               for c, t in rows.dtypes if c != "_tombstone"],
             F.lit(True).alias("_tombstone"))
-        sinks.append_batch(spark, root, rows.unionByName(emptied), batch_id)
+        batches.append_batch(spark, root, rows.unionByName(emptied), batch_id)
+        batch.unpersist()
 
     return _run(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def read_enriched(spark: SparkSession, root: str) -> DataFrame:
     """The detections table: every image's rows from its newest version."""
-    return _columns(sinks.read_latest_versions(spark, root, ["image_path"], "_tombstone"), DETECTION_COLUMNS)
+    return _columns(batches.read_latest_versions(spark, root, ["image_path"], "_tombstone"), DETECTION_COLUMNS)
 
 
 def detector_run_stream(spark: SparkSession, folder: str, glob: str | None = None,

@@ -70,13 +70,14 @@ def test_incremental_load_resumes_after_stop_without_loss_or_duplicates(spark):
     lake = inputs.lake(spark, tables_dir("sf0.001"))
     root = _fresh("raw-inc")
     assert loading.load_new_files(spark, lake, root, max_files=25) == 25
-    # A run stopped after writing its rows but before logging them.
+    # A run stopped after writing its rows but before the ledger row.
     orphan = loading.with_row_ids(loading.lake_to_raw(lake.limit(40), keep_source_file=True), 0)
-    orphan.write.mode("overwrite").parquet(f"{root}/data/batch=stopped-run")
+    orphan.write.mode("overwrite").parquet(f"{root}/data/batch_id=1")
+    lake.select("source_file").distinct().write.parquet(f"{root}/{loading.FILES}/batch_id=1")
     while loading.load_new_files(spark, lake, root, max_files=200) > 0:
         pass
     assert loading.load_new_files(spark, lake, root) == 0
-    out = loading.committed_raw(spark, root)
+    out = loading.read_appended(spark, root)
     assert out.select("id").distinct().count() == out.count()
     expected = rows_of_spark(loading.lake_to_raw(lake, keep_source_file=True), ["source_file"] + VALUE_COLS)
     assert_same_rows(rows_of_spark(out, ["source_file"] + VALUE_COLS), expected)

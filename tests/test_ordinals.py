@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from chanlake.functions.ordinals import consecutive_keys, ordered_positions, text_prefix_bucket
+from chanlake.functions.ordinals import consecutive_keys, ordered_positions
 
 
 def _names(n: int) -> list:
@@ -20,7 +20,7 @@ def _names(n: int) -> list:
 def test_consecutive_keys_match_binary_order(spark):
     names = _names(3000)
     df = spark.createDataFrame([(x,) for x in names], "name string").repartition(7)
-    keyed = consecutive_keys(df, "name", "k", text_prefix_bucket(F.col("name"))).collect()
+    keyed = consecutive_keys(df, "name", "k", F.substring(F.encode("name", "UTF-8"), 1, 2)).collect()
     got = {r["name"]: r["k"] for r in keyed}
     expected_order = sorted([x for x in names if x is not None], key=lambda s: s.encode("utf-8")) + [None]
     assert [got[x] for x in expected_order] == list(range(1, len(names) + 1))

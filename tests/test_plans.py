@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from chanlake.operators import ingest, marts
 from chanlake.plans import activity, enrichment, history, inputs, reports
 from tests.conftest import tables_dir
@@ -19,20 +21,37 @@ def read_schemas(df) -> list[str]:
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
 
 
-def _lazy_star(spark, folder):
-    stg = inputs.staged_from_lake(spark, folder)
-    channels = marts.dim_channels(stg, inputs.catalog(spark, folder))
-    dates = marts.dim_dates(stg)
-    return stg, channels, dates, marts.fct_messages(stg, channels, dates)
+def _fact(spark, folder):
+    star = inputs.star(spark, folder)
+    return marts.fct_messages(inputs.staged(spark, folder), star.channels, star.dates)
 
 
 def test_fact_joins_broadcast_dimensions(spark):
-    fact = _lazy_star(spark, tables_dir("sf0.001"))[3]
-    plan = plan_of(fact)
+    plan = plan_of(_fact(spark, tables_dir("sf0.001")))
     assert plan.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in plan
 
 
+def test_a_busy_channel_day_can_be_split_when_the_lake_is_written(spark, tmp_path):
+    from chanlake.schemas import LAKE_RECORD
+    from chanlake.sources.lake import read_written_lake, write_lake
+
+    # Made-up records of one channel and day, none of whose texts compress well.
+    rows = spark.range(0, 20_000, 1, 8).select(*[
+        {"source_file": F.lit("2024-01-02/a.json"), "message_id": F.col("id"),
+         "message_text": F.sha2(F.col("id").cast("string"), 512)}.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in LAKE_RECORD.fields])
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        write_lake(rows, str(tmp_path / "lake"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(list(tmp_path.glob("lake/*/*/part-*"))) > 1
+    assert read_written_lake(spark, str(tmp_path / "lake")).select("message_id").distinct().count() == 20_000
+
+
 def test_top_n_queries_use_distributed_top_k(spark):
     folder = tables_dir("sf0.001")
     for df in (reports.recent_messages(spark, folder), reports.search_messages(spark, folder),
@@ -49,14 +68,15 @@ def test_scrape_window_limits_before_the_shuffle(spark):
 
 def test_scans_read_only_needed_columns(spark):
     df = reports.list_channels(spark, tables_dir("sf0.001"))
-    for schema in read_schemas(_lazy_star(spark, tables_dir("sf0.001"))[1]):
+    for schema in read_schemas(marts.channel_totals(inputs.staged(spark, tables_dir("sf0.001")),
+                                                      inputs.catalog(spark, tables_dir("sf0.001")))):
         assert "raw" not in schema and "message_text" not in schema
     assert df.count() > 0
 
 
 def test_no_python_in_warehouse_queries(spark):
     folder = tables_dir("sf0.001")
-    for df in (inputs.staged_from_lake(spark, folder), _lazy_star(spark, folder)[3],
+    for df in (inputs.staged(spark, folder), _fact(spark, folder),
                enrichment.detections(spark, folder), history.current(spark, folder),
                activity.channel_daily_activity(spark, folder)):
         plan = plan_of(df)
@@ -64,8 +84,6 @@ def test_no_python_in_warehouse_queries(spark):
 
 
 def test_channel_filter_reaches_parquet_on_written_fact(spark, tmp_path):
-    from pyspark.sql import functions as F
-
     fact = inputs.star(spark, tables_dir("sf0.001")).fact
     fact.write.parquet(str(tmp_path / "fact"))
     written = spark.read.parquet(str(tmp_path / "fact"))

@@ -12,7 +12,7 @@ from chanlake.operators import history, loading
 from chanlake.operators.staging import stage_messages
 from chanlake.plans import enrichment, inputs
 from chanlake.schemas import RAW_MESSAGES
-from chanlake.streaming import jobs, sinks
+from chanlake.streaming import jobs
 from tests.conftest import assert_same_rows, rows_of_spark, tables_dir
 
 VALUE_COLS = [c for c in RAW_MESSAGES.fieldNames() if c != "id"]
@@ -63,14 +63,14 @@ def test_dedup_counts_and_hourly_match_batch_whatever_the_order(spark):
     staged = stage_messages(loading.lake_to_raw(lake))
     counts = staged.groupBy("channel_name").agg(F.count(F.lit(1)).alias("posts"),
                                                 F.count_if("has_image").alias("images"))
-    got = sinks.read_upserted(spark, f"{work}/counts")
+    got = jobs.read_channel_counts(spark, f"{work}/counts")
     assert_same_rows(rows_of_spark(got, ["channel_name", "posts", "images"]),
                      rows_of_spark(counts, ["channel_name", "posts", "images"]))
 
     hourly = (staged.where(F.col("message_date").isNotNull())
               .groupBy("channel_name", F.date_trunc("hour", "message_date").alias("window_start"))
               .agg(F.count(F.lit(1)).alias("posts")))
-    got = sinks.read_upserted(spark, f"{work}/hourly")
+    got = jobs.read_hourly_posts(spark, f"{work}/hourly")
     cols = ["channel_name", "window_start", "posts"]
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(hourly, cols))
 
@@ -124,25 +124,36 @@ def test_far_future_post_does_not_drop_later_rows(spark):
     jobs.hourly_posts_stream(jobs.lake_stream(spark, incoming), f"{work}/hourly", f"{work}/cp")
     spark.createDataFrame(later, LAKE_RECORD).coalesce(1).write.mode("append").parquet(incoming)
     jobs.hourly_posts_stream(jobs.lake_stream(spark, incoming), f"{work}/hourly", f"{work}/cp")
-    got = sinks.read_upserted(spark, f"{work}/hourly")
+    got = jobs.read_hourly_posts(spark, f"{work}/hourly")
     assert got.agg(F.sum("posts")).first()[0] == 5
 
 
-def test_compaction_keeps_the_resolved_view(spark):
-    from chanlake.sources.batches import compact_versions, read_appended
+def test_compaction_between_micro_batches_keeps_every_image(spark):
+    from chanlake.sources.batches import COMPACTIONS, compact_versions, read_appended
 
     folder = tables_dir("odd")
     work = tempfile.mkdtemp(prefix="chanlake-stream-")
-    incoming = f"{work}/runs"
+    incoming, table = f"{work}/runs", f"{work}/det"
     runs = enrichment.runs(spark, folder)
-    bucket = F.abs(F.hash("run_id")) % 2
-    for part in (0, 1):
+    bucket = F.abs(F.hash("run_id")) % 3
+    cols = ["message_id", "channel_name", "image_path", "detected_class", "confidence_score", "image_category"]
+
+    def arrive(part):
         runs.where(bucket == part).coalesce(1).write.mode("append").parquet(incoming)
         jobs.image_enrichment_stream(jobs.detector_run_stream(spark, incoming), enrichment.images(spark, folder),
-                                     enrichment.classes(spark, folder), f"{work}/det", f"{work}/cp")
-    cols = ["id", "message_id", "channel_name", "image_path", "detected_class", "confidence_score",
-            "image_category"]
-    before = rows_of_spark(jobs.read_enriched(spark, f"{work}/det"), cols)
-    compact_versions(spark, f"{work}/det", ["image_path"], "_tombstone")
-    assert read_appended(spark, f"{work}/det", keep_batch=True).select("batch_id").distinct().count() == 1
-    assert_same_rows(rows_of_spark(jobs.read_enriched(spark, f"{work}/det"), cols), before)
+                                     enrichment.classes(spark, folder), table, f"{work}/cp")
+
+    arrive(0)
+    arrive(1)
+    before = rows_of_spark(jobs.read_enriched(spark, table), ["id", *cols])
+    last = compact_versions(spark, table, ["image_path"], "_tombstone")
+    assert read_appended(spark, table, keep_batch=True).select("batch_id").distinct().count() == 1
+    assert_same_rows(rows_of_spark(jobs.read_enriched(spark, table), ["id", *cols]), before)
+    # Stopped before the record was written: the folded table doesn't count.
+    os.rename(f"{table}/{COMPACTIONS}", f"{work}/held")
+    assert_same_rows(rows_of_spark(jobs.read_enriched(spark, table), ["id", *cols]), before)
+    os.rename(f"{work}/held", f"{table}/{COMPACTIONS}")
+    arrive(2)
+    assert_same_rows(rows_of_spark(jobs.read_enriched(spark, table), cols),
+                     rows_of_spark(enrichment.detections(spark, folder), cols))
+    assert compact_versions(spark, table, ["image_path"], "_tombstone") > last
