@@ -1,16 +1,23 @@
-"""Text quality by the perplexity of a character n-gram model of trusted text.
-
-The model is interpolated modified Kneser-Ney over runs of ORDER symbols.
-Texts are folded to 40 symbols first (letters, capitals, digits, kinds of
-punctuation, and one symbol for a word that repeats the word before it), so
-the whole model has a fixed number of entries, 40^4, whatever the corpus, and
-can be sent to every task.  Its counts come from all trusted texts.  A
-document is rejected when its perplexity is above what all but a small share
-of its language's trusted texts reach.
+"""Text quality by the perplexity of an n-gram model of trusted text.
+
+The model is interpolated modified Kneser-Ney on two levels.  The upper one
+counts every word of the trusted texts, a table that grows with them.  What it
+takes off those counts goes to the lower one, which spells words by runs of
+ORDER symbols and so knows unseen words too.  Symbols are folded characters
+(letters, capitals, digits, kinds of punctuation, and one for a word that
+repeats the word before it): the spelling table has 39^4 entries whatever the
+corpus, and every task holds it.  Word counts meet the documents in a shuffled
+join; only words frequent enough to crowd one task are sent to all tasks, and
+there can't be many of those.
+
+A document is rejected when its perplexity is above what all but a small share
+of its language's trusted texts reach.  The model learns from three quarters
+of the trusted texts, and the others, new to it, set these thresholds.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +27,17 @@ from pyspark.sql import functions as F
 
 from chanlake.llm.shared import among, read, saved
 
-ORDER, SYMBOLS = 4, 40
+ORDER, SYMBOLS = 4, 39
 # The share of trusted texts that a language's threshold lets pass, and how
 # far above it a text may still be.
-QUANTILE, MARGIN = 0.99, 1.1
+QUANTILE, MARGIN = 0.99, 1.15
 # A short text's perplexity is drawn towards the model's by this many symbols.
-PRIOR_SYMBOLS = 40
+PRIOR_SYMBOLS = 80
+# Words that make up at least this share of all trusted words, so at most
+# 50,000 of them, are sent to every task.
+COMMON_SHARE = 1 / 50_000
 
-_LETTER, _OTHER_LETTER, _CAPITAL, _DIGIT, _SPACE, _LINE, _AGAIN, _MARK, _OTHER = 0, 26, 29, 30, 31, 32, 33, 34, 39
+_LETTER, _OTHER_LETTER, _CAPITAL, _DIGIT, _SPACE, _AGAIN, _MARK, _OTHER = 0, 26, 29, 30, 31, 32, 33, 38
 
 
 def _symbol_table() -> np.ndarray:
@@ -40,7 +50,7 @@ def _symbol_table() -> np.ndarray:
         elif char.isdigit():
             table[code] = _DIGIT
         elif char.isspace():
-            table[code] = _LINE if char in "\n\r" else _SPACE
+            table[code] = _SPACE
     for mark, symbol in zip(".,!-'", range(_MARK, _OTHER)):
         table[ord(mark)] = symbol
     table[1] = _AGAIN
@@ -50,33 +60,47 @@ def _symbol_table() -> np.ndarray:
 _TABLE = _symbol_table()
 
 
-def symbols(text: str) -> np.ndarray:
-    """The text as symbols, between line breaks; a repeated word is one symbol."""
-    words = text.split(" ")
-    marked = "".join([words[0], *["\1" if a == b and a else f" {b}" for a, b in zip(words, words[1:])]])
-    codes = np.frombuffer(f"\n{marked}\n".encode("utf-32-le", "surrogatepass"), np.uint32)
-    return _TABLE[np.where(codes < len(_TABLE), codes, 0x2E80)]
+def split_words(text: str) -> tuple[list[str], str]:
+    """The words that don't repeat the word before them, and the text with one mark for each that does."""
+    words = text.split()
+    pairs = list(zip(["", *words], words))
+    return [b for a, b in pairs if a != b], "".join(["\1" if a == b else f" {b}" for a, b in pairs]) + " "
 
 
-def grams(text: str) -> np.ndarray:
-    """Every run of ORDER symbols of the whole text as one number."""
-    found = symbols(text)
-    found = np.concatenate([np.full(ORDER - 2, _LINE), found])
+def grams(marked: str) -> np.ndarray:
+    """For every character but the first, the run of ORDER symbols that it ends, as one number."""
+    codes = np.frombuffer(marked.encode("utf-32-le", "surrogatepass"), np.uint32)
+    found = np.concatenate([np.full(ORDER - 2, _SPACE), _TABLE[np.where(codes < len(_TABLE), codes, 0x2E80)]])
     runs = found[:len(found) - ORDER + 1]
     for i in range(1, ORDER):
         runs = runs * SYMBOLS + found[i:len(found) - ORDER + 1 + i]
     return runs
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros(SYMBOLS ** ORDER, np.int64)
     for batch in batches:
         for text in batch["text"]:
-            np.add.at(counts, grams(text), 1)
+            np.add.at(counts, grams(split_words(text)[1]), 1)
     seen = np.flatnonzero(counts)
     yield pd.DataFrame({"gram": seen, "n": counts[seen]})
 
 
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        counts = Counter()
+        for text in batch["text"]:
+            counts.update(split_words(text)[0])
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())}).astype({"word": "object", "n": "int64"})
+
+
+def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
+    """What is taken off a count of 0, 1, 2 and 3 or more, given how many counts are 1, 2, 3 and 4."""
+    n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
+    y = n1 / (n1 + 2 * n2)
+    return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .1, .2, .3], [0, 1, 2, 3])
+
+
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
     """Negative log probability of each run's last symbol after the others.
 
@@ -90,9 +114,7 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
         levels.append((levels[-1] > 0).sum(axis=0).astype(np.float64))
     lower = np.full(SYMBOLS, 1 / SYMBOLS)
     for level in reversed(levels):
-        n1, n2, n3, n4 = (max(1, np.count_nonzero(level == k)) for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        steps = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, .1, .2, .3], [0, 1, 2, 3])
+        steps = discounts(*(np.count_nonzero(level == k) for k in (1, 2, 3, 4)))
         taken = np.minimum(steps[np.minimum(level, 3).astype(np.int64)], level)
         total = level.sum(axis=-1, keepdims=True)
         share = np.where(total > 0, taken.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1)
@@ -100,9 +122,9 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return -np.log(np.maximum(lower, 1e-12)).ravel().astype(np.float32)
 
 
-def trusted_model(trusted: DataFrame) -> np.ndarray | None:
-    """Cost of every run of symbols, from the counts of all trusted texts; None without any."""
-    counted = trusted.mapInPandas(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
+def spelling_model(texts: DataFrame) -> np.ndarray | None:
+    """Cost of every run of symbols, from the counts of all texts; None without any."""
+    counted = texts.mapInPandas(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
     if counted.empty:
         return None
     counts = np.zeros(SYMBOLS ** ORDER, np.int64)
@@ -110,29 +132,85 @@ def trusted_model(trusted: DataFrame) -> np.ndarray | None:
     return kneser_ney(counts)
 
 
+def spelling_costs(words: list[str], costs: np.ndarray) -> np.ndarray:
+    """What it costs to spell each word and the space after it, whatever stands before."""
+    gap = " " * (ORDER - 1)
+    ends = np.cumsum([len(gap) + len(word) for word in words])
+    starts = np.concatenate([[0], ends[:-1]])
+    sums = np.concatenate([[0], np.cumsum(costs[grams("".join(f"{gap}{word}" for word in words) + gap)], dtype=np.float64)])
+    return sums[ends] - sums[starts + len(gap) - 1]
+
+
+def word_model(texts: DataFrame, spelling) -> tuple[DataFrame, dict[str, float], float]:
+    """How much less each word of texts costs than its spelling.
+
+    Returns the gains of the rarer words (word, gain), those of the common
+    words, and what every word costs besides its spelling.  spelling is the
+    broadcast spelling model.
+    """
+    counted = saved(texts.mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    size = counted.agg(F.sum("n").alias("all"), F.count_if(F.col("n") >= 3).alias("more"),
+                       *[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
+    taken = discounts(size.n1, size.n2, size.n3, size.n4)
+    left = float(taken[1:] @ [size.n1, size.n2, size.more]) / size.all
+
+    @F.pandas_udf("double")
+    def gain(words: pd.Series, counts: pd.Series) -> pd.Series:
+        share = (counts - taken[np.minimum(counts, 3)]) / size.all
+        return pd.Series(np.log1p(share.to_numpy() / left * np.exp(spelling_costs(list(words), spelling.value))))
+
+    gains = [F.col("word"), gain("word", "n").alias("gain")]
+    common = F.col("n") >= size.all * COMMON_SHARE
+    frequent = counted.where(common).select(*gains).toPandas()
+    return counted.where(~common).select(*gains), dict(zip(frequent["word"], frequent["gain"])), -float(np.log(left))
+
+
 def perplexities(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """(doc_id, lang, trusted, perplexity) of every document; perplexity NULL for a text without words."""
+    """(doc_id, lang, judge, perplexity) of every document.
+
+    judge marks the trusted documents that the model has not learned from.
+    perplexity is per symbol, and NULL for a text without words.
+    """
     docs = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     ids = trusted_ids.select(F.col("doc_id").alias("id")).where("id is not null").distinct()
-    known = among(docs, "doc_id", ids).where("text is not null").join(ids, F.col("doc_id") == F.col("id"), "left_semi")
-    costs = trusted_model(known.select("text"))
-    shared = documents.sparkSession.sparkContext.broadcast(costs)
-
-    @F.pandas_udf("cost double, n long")
+    judge = F.crc32(F.col("id").cast("string").cast("binary")) % 4 == 0
+    learned = (among(docs, "doc_id", ids.where(~judge)).where(F.col("text").rlike(r"\S"))
+               .join(ids.where(~judge), F.col("doc_id") == F.col("id"), "left_semi").select("text"))
+    costs = spelling_model(learned)
+    if costs is None:
+        return docs.select("doc_id", "lang", F.lit(False).alias("judge"), F.lit(None).cast("double").alias("perplexity"))
+    context = documents.sparkSession.sparkContext
+    spelling = context.broadcast(costs)
+    gains, frequent, each = word_model(learned, spelling)
+    common = context.broadcast(frequent)
+
+    @F.pandas_udf("cost double, n long, rare array<string>")
     def cost(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = shared.value
+        table, known = spelling.value, common.value
         for texts in batches:
             rows = []
             for text in texts:
-                runs = grams(text) if table is not None and text and not text.isspace() else ()
-                rows.append((table[runs].sum(dtype=np.float64), len(runs)) if len(runs) else (None, 0))
-            yield pd.DataFrame(rows, columns=["cost", "n"]).astype({"cost": "float64", "n": "int64"})
-
-    scored = saved(docs.select("doc_id", "lang", cost("text").alias("c")).select("doc_id", "lang", "c.*"), "costs")
-    scored = scored.join(ids.withColumn("trusted", F.lit(True)), F.col("doc_id") == F.col("id"), "left").drop("id")
-    usual = scored.where("trusted").agg(F.coalesce(F.sum("cost") / F.sum("n"), F.lit(0.0)).alias("usual"))
+                words, marked = split_words(text or "")
+                if not words:
+                    rows.append((None, 0, []))
+                    continue
+                runs, found = grams(marked), list(map(known.get, words))
+                rare = [word for word, saving in zip(words, found) if saving is None]
+                rows.append((table[runs].sum(dtype=np.float64) + each * len(words) - sum(filter(None, found)), len(runs), rare))
+            yield pd.DataFrame(rows, columns=["cost", "n", "rare"]).astype({"cost": "float64", "n": "int64"})
+
+    # The row numbers are written with the rows, so they stay the same from here on.
+    scored = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", cost("text").alias("c"))
+                   .select("row", "doc_id", "lang", "c.*"), "costs")
+    less = (scored.select("row", F.explode("rare").alias("word")).join(gains, "word")
+            .groupBy("row").agg(F.sum("gain").alias("less")))
+    scored = saved(scored.drop("rare").join(less, "row", "left")
+                   .join(ids.where(judge), F.col("doc_id") == F.col("id"), "left")
+                   .select("doc_id", "lang", F.col("id").isNotNull().alias("judge"), "n",
+                           (F.col("cost") - F.coalesce("less", F.lit(0.0))).alias("cost")), "perplexities")
+    usual = scored.where("judge").agg(F.coalesce(F.sum("cost") / F.sum("n"), F.lit(0.0)).alias("usual"))
     return scored.crossJoin(F.broadcast(usual)).select(
-        "doc_id", "lang", F.coalesce("trusted", F.lit(False)).alias("trusted"),
+        "doc_id", "lang", "judge",
         F.exp((F.col("cost") + PRIOR_SYMBOLS * F.col("usual")) / (F.col("n") + PRIOR_SYMBOLS)).alias("perplexity"))
 
 
@@ -146,12 +224,12 @@ def classify_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: flo
     accepted, as is everything when nothing is trusted.  Other columns are
     ignored.
     """
-    scored = saved(perplexities(documents, trusted_ids), "perplexities")
+    scored = perplexities(documents, trusted_ids)
     limit = F.percentile_approx("perplexity", quantile, 10_000) * margin
-    trusted = scored.where("trusted")
-    by_language = trusted.groupBy(F.col("lang").alias("l")).agg(limit.alias("own"))
+    judges = scored.where("judge")
+    by_language = judges.groupBy(F.col("lang").alias("l")).agg(limit.alias("own"))
     return (scored.join(by_language, F.col("lang").eqNullSafe(F.col("l")), "left")
-            .crossJoin(F.broadcast(trusted.agg(limit.alias("overall"))))
+            .crossJoin(F.broadcast(judges.agg(limit.alias("overall"))))
             .select("doc_id", "lang", "perplexity", F.coalesce("own", "overall").alias("threshold"))
             .withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))))
 

@@ -82,6 +82,29 @@ def test_model_gives_probabilities():
     assert np.allclose(sums, 1, atol=1e-3)
 
 
+def test_spelling_a_word_costs_the_same_anywhere():
+    costs = np.random.default_rng(0).random(quality.SYMBOLS ** quality.ORDER)
+    words = ["of", "Été", "x" * 50, "a", "7-up"]
+    alone = [quality.spelling_costs([word], costs)[0] for word in words]
+    assert np.allclose(quality.spelling_costs(words, costs), alone)
+    runs = quality.grams("   of ")[2:]  # o, f and the space after them
+    assert len(runs) == 3 and np.isclose(alone[0], costs[runs].sum())
+
+
+def test_rare_words_count_as_much_as_common_ones(spark, monkeypatch):
+    rng = random.Random(7)
+    rows = [(i, prose(rng, "aa", rng.randint(5, 60)), "aa") for i in range(200)] + [(None, "kalo mi", "aa"), (3, "lo tu", "aa")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = df.select("doc_id")
+
+    def found():
+        return sorted((r.doc_id or -1, round(r.perplexity, 9)) for r in quality.perplexities(df, trusted).collect())
+
+    sent = found()
+    monkeypatch.setattr(quality, "COMMON_SHARE", 2)  # no word is common, so all go through the join
+    assert len(sent) == len(rows) and found() == sent
+
+
 def test_quality_rejects_junk_and_keeps_good_text(spark):
     rng = random.Random(5)
     good = {i: prose(rng, "aa", rng.randint(5, 200)) for i in range(300)}
