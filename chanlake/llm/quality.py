@@ -34,8 +34,11 @@ QUANTILE, MARGIN = 0.99, 1.15
 # A short text's perplexity is drawn towards the model's by this many symbols.
 PRIOR_SYMBOLS = 80
 # Words that make up at least this share of all trusted words, so at most
-# 50,000 of them, are sent to every task.
-COMMON_SHARE = 1 / 50_000
+# 500,000 of them, are sent to every task.
+COMMON_SHARE = 1 / 500_000
+# Ids of trusted documents, 8 bytes each, go to every task up to this size;
+# beyond it their texts are shuffled to meet them.
+SENT_BYTES = 64 << 20
 
 _LETTER, _OTHER_LETTER, _CAPITAL, _DIGIT, _SPACE, _AGAIN, _MARK, _OTHER = 0, 26, 29, 30, 31, 32, 33, 38
 
@@ -77,21 +80,18 @@ def grams(marked: str) -> np.ndarray:
     return runs
 
 
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(SYMBOLS ** ORDER, np.int64)
-    for batch in batches:
-        for text in batch["text"]:
-            np.add.at(counts, grams(split_words(text)[1]), 1)
-    seen = np.flatnonzero(counts)
-    yield pd.DataFrame({"gram": seen, "n": counts[seen]})
-
-
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Counts of words (gram NULL) by batch, then those of runs of symbols (word NULL)."""
+    runs = np.zeros(SYMBOLS ** ORDER, np.int64)
     for batch in batches:
-        counts = Counter()
+        found = Counter()
         for text in batch["text"]:
-            counts.update(split_words(text)[0])
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())}).astype({"word": "object", "n": "int64"})
+            words, marked = split_words(text)
+            found.update(words)
+            np.add.at(runs, grams(marked), 1)
+        yield pd.DataFrame({"word": list(found), "gram": None, "n": list(found.values())})
+    seen = np.flatnonzero(runs)
+    yield pd.DataFrame({"word": None, "gram": seen, "n": runs[seen]})
 
 
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
@@ -122,13 +122,13 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return -np.log(np.maximum(lower, 1e-12)).ravel().astype(np.float32)
 
 
-def spelling_model(texts: DataFrame) -> np.ndarray | None:
-    """Cost of every run of symbols, from the counts of all texts; None without any."""
-    counted = texts.mapInPandas(_count_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas()
-    if counted.empty:
+def spelling_model(counted: DataFrame) -> np.ndarray | None:
+    """Cost of every run of symbols, from their counts (gram, n); None without any."""
+    rows = counted.select("gram", "n").toPandas()
+    if rows.empty:
         return None
     counts = np.zeros(SYMBOLS ** ORDER, np.int64)
-    counts[counted["gram"]] = counted["n"]
+    counts[rows["gram"]] = rows["n"]
     return kneser_ney(counts)
 
 
@@ -141,14 +141,13 @@ def spelling_costs(words: list[str], costs: np.ndarray) -> np.ndarray:
     return sums[ends] - sums[starts + len(gap) - 1]
 
 
-def word_model(texts: DataFrame, spelling) -> tuple[DataFrame, dict[str, float], float]:
-    """How much less each word of texts costs than its spelling.
+def word_model(counted: DataFrame, spelling) -> tuple[DataFrame, dict[str, float], float]:
+    """How much less each counted word (word, n) costs than its spelling.
 
     Returns the gains of the rarer words (word, gain), those of the common
     words, and what every word costs besides its spelling.  spelling is the
     broadcast spelling model.
     """
-    counted = saved(texts.mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     size = counted.agg(F.sum("n").alias("all"), F.count_if(F.col("n") >= 3).alias("more"),
                        *[F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
     taken = discounts(size.n1, size.n2, size.n3, size.n4)
@@ -172,16 +171,22 @@ def perplexities(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     perplexity is per symbol, and NULL for a text without words.
     """
     docs = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
-    ids = trusted_ids.select(F.col("doc_id").alias("id")).where("id is not null").distinct()
+    ids = saved(trusted_ids.select(F.col("doc_id").alias("id")).where("id is not null").distinct(), "trusted")
     judge = F.crc32(F.col("id").cast("string").cast("binary")) % 4 == 0
-    learned = (among(docs, "doc_id", ids.where(~judge)).where(F.col("text").rlike(r"\S"))
-               .join(ids.where(~judge), F.col("doc_id") == F.col("id"), "left_semi").select("text"))
-    costs = spelling_model(learned)
+    teachers = ids.where(~judge)
+    if 8 * ids.count() <= SENT_BYTES:
+        learned = docs.join(F.broadcast(teachers), F.col("doc_id") == F.col("id"), "left_semi")
+    else:
+        learned = among(docs, "doc_id", teachers).join(teachers, F.col("doc_id") == F.col("id"), "left_semi")
+    learned = learned.where(F.col("text").rlike(r"\S")).select("text")
+    counted = saved(learned.mapInPandas(_count, "word string, gram long, n long")
+                    .groupBy("word", "gram").agg(F.sum("n").alias("n")), "counts")
+    costs = spelling_model(counted.where("gram is not null"))
     if costs is None:
         return docs.select("doc_id", "lang", F.lit(False).alias("judge"), F.lit(None).cast("double").alias("perplexity"))
     context = documents.sparkSession.sparkContext
     spelling = context.broadcast(costs)
-    gains, frequent, each = word_model(learned, spelling)
+    gains, frequent, each = word_model(counted.where("word is not null"), spelling)
     common = context.broadcast(frequent)
 
     @F.pandas_udf("cost double, n long, rare array<string>")
@@ -202,7 +207,9 @@ def perplexities(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     # The row numbers are written with the rows, so they stay the same from here on.
     scored = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", cost("text").alias("c"))
                    .select("row", "doc_id", "lang", "c.*"), "costs")
-    less = (scored.select("row", F.explode("rare").alias("word")).join(gains, "word")
+    # Words that no trusted text has would find nothing; most of them are left out before the shuffle.
+    rare = among(scored.select("row", F.explode("rare").alias("word")), "word", gains.select("word"))
+    less = (rare.join(gains, "word")
             .groupBy("row").agg(F.sum("gain").alias("less")))
     scored = saved(scored.drop("rare").join(less, "row", "left")
                    .join(ids.where(judge), F.col("doc_id") == F.col("id"), "left")

@@ -102,6 +102,7 @@ def test_rare_words_count_as_much_as_common_ones(spark, monkeypatch):
 
     sent = found()
     monkeypatch.setattr(quality, "COMMON_SHARE", 2)  # no word is common, so all go through the join
+    monkeypatch.setattr(quality, "SENT_BYTES", 0)
     assert len(sent) == len(rows) and found() == sent
 
 
