@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from chanlake.llm.shared import among, read, saved
 
-# Both masks mark the first two words and the last.
-MASKS = ["110110101", "111001011"]
+# All masks mark the first two words, the last and one more.  Few marks let
+# them fit between replaced words, also when every fourth word is another.
+MASKS = ["111000001", "110100001", "110010001", "110001001", "110000101", "110000011"]
 SPAN = len(MASKS[0])
 LEAST_SHARE = 0.7
 BREAKS = r"""[\x20\x09-\x0D.,;:!?"'()]+"""
@@ -52,8 +53,8 @@ def seeds(df: DataFrame, key: str, place: str, bitmap: Column | None = None) ->
     if bitmap is not None:
         found = found.withColumn("places", F.filter("places", lambda i: F.getbit(
             F.get(bitmap, F.shiftright(F.get("spots", i), 6)), F.get("spots", i).bitwiseAND(63)) == 1))
-    both = F.expr(f"flatten(transform(places, i -> array({', '.join(seed(n, m) for n, m in enumerate(MASKS))})))")
-    return found.select(key, F.explode(both).alias("s")).select(key, F.col("s.place").alias(place), "s.seed", "s.spot")
+    masked = F.expr(f"flatten(transform(places, i -> array({', '.join(seed(n, m) for n, m in enumerate(MASKS))})))")
+    return found.select(key, F.explode(masked).alias("s")).select(key, F.col("s.place").alias(place), "s.seed", "s.spot")
 
 
 def bitmap_of(tested: DataFrame) -> Column:
