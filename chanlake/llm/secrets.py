@@ -3,8 +3,8 @@
 Three patterns find assignments, access keys and long hexadecimal values.
 Further long mixed tokens are candidates.  Over the whole corpus, the hash of
 every candidate is counted by distinct repositories and owners: a value that
-many owners hold is a copied example, one that a single owner holds looks
-live.  Everything is a column expression, so no text leaves the JVM.
+many owners hold, or very many repositories, is a copied example; any other
+looks live.  Everything is a column expression, so no text leaves the JVM.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ PATTERNS = [
 # may be a credential without a name beside it.
 CANDIDATE = ("owned", r"[A-Za-z0-9+/_-]{20,}+", 0, 20)
 KINDS = [kind for kind, *_ in PATTERNS] + [CANDIDATE[0]]
-# A value held by this many owners is a shared example.
-EXAMPLE_OWNERS = 3
+# A value held by this many owners is a shared example, and so is one in this
+# many repositories, whoever owns them.
+EXAMPLE_OWNERS, EXAMPLE_REPOSITORIES = 3, 100
 
 SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:bigint>>"
 
@@ -68,14 +69,16 @@ def listed(found: Column) -> Column:
 
 
 def find_secrets(documents: DataFrame, repository: str = "doc_id", owner: str = "source",
-                 example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+                 example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """Secrets of every document, with the corpus-wide spread of their values.
 
     Returns, per input row: doc_id; base (spans of the three patterns); owned
-    (spans of further candidates that one owner alone holds); live and
-    examples (how many of all values one owner holds, and how many at least
-    example_owners do).  A span is a struct of start, kind (position in
-    KINDS), end and value (a hash).  A NULL text has no spans; a NULL
+    (spans of further candidates that are no examples); spread (for each span
+    of both, in text order, the repositories and owners that hold its value);
+    live and examples (how many of all values are none, and how many are).  A
+    value is an example with at least example_owners owners or
+    example_repositories repositories.  A span is a struct of start, kind
+    (position in KINDS), end and value (a hash).  A NULL text has no spans; a NULL
     repository or owner counts as one of its own.  Other columns are ignored.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -94,18 +97,29 @@ def find_secrets(documents: DataFrame, repository: str = "doc_id", owner: str =
     spread = (held.select(F.col("span.value").alias("v"), "repository", "owner").distinct()
               .groupBy("v", "owner").agg(F.count(F.lit(1)).alias("repositories"))
               .groupBy("v").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
+    example = (F.col("owners") >= example_owners) | (F.col("repositories") >= example_repositories)
+    further = F.col("span.kind") == KINDS.index("owned")
     marked = held.join(spread, F.col("span.value") == F.col("v")).groupBy("row").agg(
-        F.collect_list(F.when((F.col("span.kind") == KINDS.index("owned")) & (F.col("owners") == 1), F.col("span"))).alias("owned"),
-        F.count_if(F.col("owners") == 1).alias("live"), F.count_if(F.col("owners") >= example_owners).alias("examples"))
+        F.collect_list(F.when(further & ~example, F.col("span"))).alias("owned"),
+        F.sort_array(F.collect_list(F.when(~further | ~example, F.struct("span", "repositories", "owners")))).alias("spread"),
+        F.count_if(~example).alias("live"), F.count_if(example).alias("examples"))
     return found.join(marked, "row", "left").select(
         "doc_id", "base", F.coalesce("owned", F.array().cast(SPANS)).alias("owned"),
+        F.coalesce(F.transform("spread", lambda s: F.struct(s["repositories"].alias("repositories"), s["owners"].alias("owners"))),
+                   F.array().cast("array<struct<repositories:bigint,owners:bigint>>")).alias("spread"),
         F.coalesce("live", F.lit(0)).alias("live"), F.coalesce("examples", F.lit(0)).alias("examples"))
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets of the documents table as counts, a digest of the pattern matches and a list of all spans."""
+    """Secrets of the documents table as counts, a digest of the pattern matches and a list of all spans.
+
+    spread has 'repositories:owners' for every span of the list, in its order.
+    """
     found = find_secrets(read(spark, tables_dir, "documents"))
     counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
               for k, (kind, *_) in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
-                        listed(F.concat("base", "owned")).alias("spans"), "live", "examples")
+                        listed(F.concat("base", "owned")).alias("spans"),
+                        F.array_join(F.transform("spread", lambda s: F.concat_ws(
+                            ":", s["repositories"].cast("string"), s["owners"].cast("string"))), ",").alias("spread"),
+                        "live", "examples")
