@@ -18,7 +18,7 @@ of the trusted texts, and the others, new to it, set these thresholds.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -164,13 +164,13 @@ def word_model(counted: DataFrame, spelling) -> tuple[DataFrame, dict[str, float
     return counted.where(~common).select(*gains), dict(zip(frequent["word"], frequent["gain"])), -float(np.log(left))
 
 
-def perplexities(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
-    """(doc_id, lang, judge, perplexity) of every document.
+def perplexities(documents: DataFrame, trusted_ids: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, lang, judge, perplexity) of every document, after its carried columns.
 
     judge marks the trusted documents that the model has not learned from.
     perplexity is per symbol, and NULL for a text without words.
     """
-    docs = documents.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    docs = documents.select(*carried, "doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     ids = saved(trusted_ids.select(F.col("doc_id").alias("id")).where("id is not null").distinct(), "trusted")
     judge = F.crc32(F.col("id").cast("string").cast("binary")) % 4 == 0
     teachers = ids.where(~judge)
@@ -183,7 +183,7 @@ def perplexities(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
                     .groupBy("word", "gram").agg(F.sum("n").alias("n")), "counts")
     costs = spelling_model(counted.where("gram is not null"))
     if costs is None:
-        return docs.select("doc_id", "lang", F.lit(False).alias("judge"), F.lit(None).cast("double").alias("perplexity"))
+        return docs.select(*carried, "doc_id", "lang", F.lit(False).alias("judge"), F.lit(None).cast("double").alias("perplexity"))
     context = documents.sparkSession.sparkContext
     spelling = context.broadcast(costs)
     gains, frequent, each = word_model(counted.where("word is not null"), spelling)
@@ -205,39 +205,39 @@ def perplexities(documents: DataFrame, trusted_ids: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["cost", "n", "rare"]).astype({"cost": "float64", "n": "int64"})
 
     # The row numbers are written with the rows, so they stay the same from here on.
-    scored = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", cost("text").alias("c"))
-                   .select("row", "doc_id", "lang", "c.*"), "costs")
+    scored = saved(docs.select(F.monotonically_increasing_id().alias("row"), *carried, "doc_id", "lang", cost("text").alias("c"))
+                   .select("row", *carried, "doc_id", "lang", "c.*"), "costs")
     # Words that no trusted text has would find nothing; most of them are left out before the shuffle.
     rare = among(scored.select("row", F.explode("rare").alias("word")), "word", gains.select("word"))
     less = (rare.join(gains, "word")
             .groupBy("row").agg(F.sum("gain").alias("less")))
     scored = saved(scored.drop("rare").join(less, "row", "left")
                    .join(ids.where(judge), F.col("doc_id") == F.col("id"), "left")
-                   .select("doc_id", "lang", F.col("id").isNotNull().alias("judge"), "n",
+                   .select(*carried, "doc_id", "lang", F.col("id").isNotNull().alias("judge"), "n",
                            (F.col("cost") - F.coalesce("less", F.lit(0.0))).alias("cost")), "perplexities")
     usual = scored.where("judge").agg(F.coalesce(F.sum("cost") / F.sum("n"), F.lit(0.0)).alias("usual"))
     return scored.crossJoin(F.broadcast(usual)).select(
-        "doc_id", "lang", "judge",
+        *carried, "doc_id", "lang", "judge",
         F.exp((F.col("cost") + PRIOR_SYMBOLS * F.col("usual")) / (F.col("n") + PRIOR_SYMBOLS)).alias("perplexity"))
 
 
 def classify_quality(documents: DataFrame, trusted_ids: DataFrame, quantile: float = QUANTILE,
-                     margin: float = MARGIN) -> DataFrame:
+                     margin: float = MARGIN, carried: Sequence[str] = ()) -> DataFrame:
     """Judge every document by a model of the documents named in trusted_ids (column doc_id).
 
     Returns doc_id, lang, perplexity, threshold and accepted, one row per
     input row.  A language without trusted text takes the threshold of all
     trusted texts together.  A text without words has no perplexity and is
-    accepted, as is everything when nothing is trusted.  Other columns are
-    ignored.
+    accepted, as is everything when nothing is trusted.  The columns named in
+    carried come first in the result; others are ignored.
     """
-    scored = perplexities(documents, trusted_ids)
+    scored = perplexities(documents, trusted_ids, carried)
     limit = F.percentile_approx("perplexity", quantile, 10_000) * margin
     judges = scored.where("judge")
     by_language = judges.groupBy(F.col("lang").alias("l")).agg(limit.alias("own"))
     return (scored.join(by_language, F.col("lang").eqNullSafe(F.col("l")), "left")
             .crossJoin(F.broadcast(judges.agg(limit.alias("overall"))))
-            .select("doc_id", "lang", "perplexity", F.coalesce("own", "overall").alias("threshold"))
+            .select(*carried, "doc_id", "lang", "perplexity", F.coalesce("own", "overall").alias("threshold"))
             .withColumn("accepted", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))))
 
 

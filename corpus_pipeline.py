@@ -18,26 +18,47 @@ from chanlake.llm.shared import read, saved
 from chanlake.llm.training_order import ranks_file, shared_folder, write_shards
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """docs without the rows whose doc_id is in dropped; rows without doc_id stay."""
-    gone = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["dropped_id"], "left_anti")
+# Names a row within one stage; ids may be missing or repeated.
+KEY = "_row_key"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """docs with a unique number for each row, written so that it stays the same."""
+    return saved(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """Key, as doc_id, and text of every row, for operators that tell documents apart by doc_id."""
+    return keyed.select(F.col(KEY).alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose key is not in dropped (a table of one column), without their keys."""
+    gone = dropped.toDF("dropped_key").distinct()
+    return keyed.join(gone, keyed[KEY] == gone["dropped_key"], "left_anti").drop(KEY)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    judged = classify_quality(docs, trusted_documents(spark, tables_dir))
-    return _without(docs, judged.where("not accepted"))
+    keyed = _keyed(docs)
+    judged = classify_quality(keyed, trusted_documents(spark, tables_dir), carried=[KEY])
+    return _without(keyed, judged.where("not accepted").select(KEY))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the least id of every group of near duplicates."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept"))
+    """One document of every group of near duplicates: the one with the least id, if any has one."""
+    keyed = _keyed(docs)
+    groups = near_duplicate_groups(_by_key(keyed)).select(F.col("doc_id").alias("member"), "component_id")
+    placed = saved(groups.join(keyed.select(KEY, "doc_id"), F.col("member") == F.col(KEY))
+                   .select("member", "component_id", F.struct(F.col("doc_id").isNull(), "doc_id", "member").alias("rank")), "groups")
+    first = placed.groupBy("component_id").agg(F.min("rank")["member"].alias("first"))
+    return _without(keyed, placed.select("member").join(first, F.col("member") == F.col("first"), "left_anti"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    return _without(docs, find_leaks(docs, read(spark, tables_dir, "benchmark")))
+    keyed = _keyed(docs)
+    return _without(keyed, find_leaks(_by_key(keyed), read(spark, tables_dir, "benchmark")).select("doc_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

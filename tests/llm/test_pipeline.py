@@ -1,5 +1,7 @@
 """The corpus pipeline from documents to shards."""
 
+import random
+
 import corpus_pipeline
 from tests.conftest import tables_dir
 
@@ -16,3 +18,29 @@ def test_every_stage_does_its_work(spark):
             assert before / 2 < kept.count() < docs.count(), name
         docs = kept
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_rows_with_missing_or_repeated_ids(spark):
+    folder = tables_dir("sf0.001")
+    schema = "doc_id long, text string, lang string, source string"
+    rng = random.Random(4)
+    one, two, three, clean = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(4))
+    leak = spark.read.parquet(f"{folder}/benchmark.parquet").orderBy("item_id").first().text
+
+    def kept(stage, rows):
+        docs = spark.createDataFrame([(i, text, "en", "s") for i, text in rows], schema)
+        return sorted(((r.doc_id, r.text) for r in stage(spark, docs, folder).collect()), key=str)
+
+    rows = [(None, one), (None, one), (7, one), (5, two), (5, two), (6, three), (6, clean), (None, three), (3, clean), (None, None)]
+    assert kept(corpus_pipeline.keep_one_of_each_group, rows) == sorted(
+        [(7, one), (5, two), (6, three), (3, clean), (None, None)], key=str)
+    rows = [(None, leak), (None, clean), (5, leak), (5, clean), (6, one)]
+    assert kept(corpus_pipeline.drop_benchmark_passages, rows) == sorted([(None, clean), (5, clean), (6, one)], key=str)
+
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang", "source")
+    passed = corpus_pipeline.saved(corpus_pipeline.keep_good_text(spark, docs, folder), "passed")
+    good = passed.orderBy("doc_id").first()
+    junk = docs.join(passed, "doc_id", "left_anti").orderBy("doc_id").first()
+    more = spark.createDataFrame([(None, junk.text, junk.lang, "s"), (junk.doc_id, good.text, good.lang, "s")], schema)
+    again = corpus_pipeline.keep_good_text(spark, docs.union(more), folder).where("source = 's'")
+    assert [(r.doc_id, r.text) for r in again.collect()] == [(junk.doc_id, good.text)]
