@@ -27,19 +27,33 @@ def metric_texts(raw: Column, fields=METRIC_FIELDS) -> Column:
     or text that is not one JSON object give NULL fields.
     """
     schema = ", ".join(f"`{f}`: STRING" for f in fields)
-    values = F.from_json(_listed(raw), f"ARRAY<STRUCT<{schema}>>", {"mode": "PERMISSIVE"})
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    mark = _mark(raw)
+    last = F.concat(F.lit(f'{{"{fields[0]}":'), mark, F.lit("}"))
+    values = F.from_json(_listed(raw, last), f"ARRAY<STRUCT<{schema}>>", {"mode": "PERMISSIVE"})
+    whole = (F.size(values) == 2) & (F.get(values, F.lit(1))[fields[0]] == mark)
+    return F.when(whole, F.get(values, F.lit(0)))
 
 
-def _listed(raw: Column) -> Column:
-    """The text as the only value of a JSON list: parsers ignore what follows a value, but not inside a list."""
-    return F.concat(F.lit("["), raw, F.lit("]"))
+def _mark(raw: Column) -> Column:
+    """A number that the text can't hold but by chance."""
+    return F.xxhash64(raw).cast("string")
+
+
+def _listed(raw: Column, last: Column) -> Column:
+    """A JSON list of the text and a closing value.
+
+    Parsers ignore what follows a value, and a stray bracket in the text ends
+    the list early; either way the closing value isn't found second.
+    """
+    return F.concat(F.lit("["), raw, F.lit(","), last, F.lit("]"))
 
 
 def payload_variant(raw: Column) -> Column:
     """The payload as a VARIANT; NULL when the text is not one valid JSON value."""
-    values = F.try_parse_json(_listed(raw))
-    return F.when(F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant"))
+    mark = _mark(raw)
+    values = F.try_parse_json(_listed(raw, mark))
+    whole = (F.try_variant_get(values, "$[1]", "string") == mark) & F.try_variant_get(values, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(values, "$[0]", "variant"))
 
 
 def is_json_object(variant: Column) -> Column:

@@ -189,3 +189,62 @@ def channel_posting_gaps(current: DataFrame) -> DataFrame:
         "channel_name",
         (-F.col("_b._neg_gap") / F.lit(float(MICROS_PER_HOUR))).alias("longest_gap_hours"),
         F.col("_b.start").alias("gap_start"))
+
+
+def message_versions(stg: DataFrame) -> DataFrame:
+    """Every state of each message with its period of validity.
+
+    A scrape that finds another text, views or forwards than the scrape
+    before it starts a version, which holds until the next one starts.
+    Records of one scrape count as one, chosen as for the current state.
+    The window holds one message's scrapes.
+    """
+    state = ["message_text", "views", "forwards"]
+    scrapes = (stg.where(F.col("scraped_at").isNotNull()).groupBy(*MESSAGE_KEY, "scraped_at")
+               .agg(F.min(F.struct(*_STATE_OTHERS)).alias("_best"))
+               .select(*MESSAGE_KEY, "scraped_at", F.struct(*[F.col(f"_best.{c}").alias(c) for c in state]).alias("_state")))
+    in_order = Window.partitionBy(*MESSAGE_KEY).orderBy("scraped_at")
+    # a message's first scrape has no state before it, which differs from any
+    starts = scrapes.withColumn("_before", F.lag("_state").over(in_order)).where(~F.col("_state").eqNullSafe(F.col("_before")))
+    return starts.select(*MESSAGE_KEY, F.row_number().over(in_order).alias("version"), F.col("scraped_at").alias("valid_from"),
+                         F.lead("scraped_at").over(in_order).alias("valid_to"), "_state.*")
+
+
+# Ids of a channel are searched for holes in ranges of this many, so a busy channel is many tasks' work.
+IDS_PER_RANGE = 50_000
+
+
+def unscraped_ranges(records: DataFrame) -> DataFrame:
+    """Unbroken runs of ids that no record of a channel has, between its least and largest id.
+
+    records has channel_name (the scraped channel) and message_id.  Holes
+    are found between neighbouring ids inside each range of ids, and between
+    the last id of one range and the first of the next that has any.
+    """
+    ids = (records.where(F.col("message_id").isNotNull()).select("channel_name", "message_id").distinct()
+           .withColumn("_range", F.floor(F.col("message_id") / IDS_PER_RANGE)))
+    in_range = Window.partitionBy("channel_name", "_range").orderBy("message_id")
+    inside = ids.select("channel_name", F.lag("message_id").over(in_range).alias("before"), F.col("message_id").alias("after"))
+    ends = ids.groupBy("channel_name", "_range").agg(F.min("message_id").alias("first"), F.max("message_id").alias("last"))
+    ranges = Window.partitionBy("channel_name").orderBy("_range")
+    between = ends.select("channel_name", F.lag("last").over(ranges).alias("before"), F.col("first").alias("after"))
+    return inside.union(between).where("after - before > 1").select(
+        "channel_name", (F.col("before") + 1).alias("first_missing_id"), (F.col("after") - 1).alias("last_missing_id"),
+        (F.col("after") - F.col("before") - 1).alias("missing_ids"))
+
+
+def channel_growth_cohorts(current: DataFrame) -> DataFrame:
+    """Posts of channels that started in the same month, for every month in which they posted.
+
+    Everything after the first aggregation works on one row per channel and month.
+    """
+    monthly = (current.where(F.col("message_date").isNotNull() & F.col("channel_name").isNotNull())
+               .groupBy("channel_name", utc_month_start(F.col("message_date")).alias("month"))
+               .agg(F.count(F.lit(1)).alias("posts")))
+    first = F.min("month").over(Window.partitionBy("channel_name"))
+    cohorts = (monthly.withColumn("cohort_month", first).groupBy("cohort_month", "month")
+               .agg(F.count(F.lit(1)).alias("active_channels"), F.sum("posts").alias("posts")))
+    # every channel of a cohort is active in the cohort's first month
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_channels"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "month", F.months_between("month", "cohort_month").cast("int").alias("months_since_first"),
+                          size.alias("cohort_channels"), "active_channels", "posts")

@@ -13,6 +13,7 @@ from chanlake.plans import inputs
 from chanlake.plans.star import STAGED_MESSAGES_SQL
 from chanlake.session import work_dir
 from chanlake.sources import batches
+from chanlake.sources.lake import file_channel
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,6 +89,22 @@ def text_length_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.text_length_stats(current(spark, tables_dir))
 
 
+def message_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each message with its period of validity."""
+    return history.message_versions(inputs.staged(spark, tables_dir))
+
+
+def unscraped_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holes in each scraped channel's message ids, to plan a backfill."""
+    lake = inputs.lake(spark, tables_dir)
+    return history.unscraped_ranges(lake.select(file_channel(F.col("source_file")).alias("channel_name"), "message_id"))
+
+
+def channel_growth_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per month of channels grouped by their first active month."""
+    return history.channel_growth_cohorts(current(spark, tables_dir))
+
+
 def channel_posting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each channel's longest silence between consecutive posts."""
     return history.channel_posting_gaps(current(spark, tables_dir))
@@ -202,3 +219,40 @@ r AS (SELECT channel_name, start, epoch_us(finish) - epoch_us(start) AS gap,
       FROM g WHERE start IS NOT NULL)
 SELECT channel_name, gap / 3600000000.0 AS longest_gap_hours, start AS gap_start FROM r WHERE rn = 1
 """
+
+MESSAGE_HISTORY_SQL = f"""
+WITH scrapes AS (
+  SELECT channel_name, message_id, scraped_at, message_text, views, forwards
+  FROM ({STAGED_MESSAGES_SQL}) s WHERE scraped_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY channel_name, message_id, scraped_at ORDER BY
+    message_date ASC NULLS FIRST, message_text ASC NULLS FIRST, has_image ASC NULLS FIRST, image_path ASC NULLS FIRST,
+    message_day ASC NULLS FIRST, message_hour ASC NULLS FIRST, text_length ASC NULLS FIRST,
+    views ASC NULLS FIRST, forwards ASC NULLS FIRST) = 1),
+starts AS (
+  SELECT * FROM scrapes
+  WINDOW k AS (PARTITION BY channel_name, message_id ORDER BY scraped_at)
+  QUALIFY row_number() OVER k = 1 OR message_text IS DISTINCT FROM lag(message_text) OVER k
+          OR views IS DISTINCT FROM lag(views) OVER k OR forwards IS DISTINCT FROM lag(forwards) OVER k)
+SELECT channel_name, message_id, CAST(row_number() OVER k AS INTEGER) AS version, scraped_at AS valid_from,
+       lead(scraped_at) OVER k AS valid_to, message_text, views, forwards
+FROM starts WINDOW k AS (PARTITION BY channel_name, message_id ORDER BY scraped_at)
+"""
+
+UNSCRAPED_RANGES_SQL = """
+SELECT channel_name, before + 1 AS first_missing_id, message_id - 1 AS last_missing_id, message_id - before - 1 AS missing_ids
+FROM (SELECT *, lag(message_id) OVER (PARTITION BY channel_name ORDER BY message_id) AS before
+      FROM (SELECT DISTINCT regexp_replace(regexp_extract(source_file, '^[^/]*/(.*)$', 1), '\\.json$', '') AS channel_name, message_id
+            FROM lake_messages WHERE message_id IS NOT NULL))
+WHERE message_id - before > 1
+"""
+
+GROWTH_COHORTS_SQL = f"""
+WITH posts AS (
+  SELECT channel_name, CAST(date_trunc('month', message_date) AS DATE) AS month,
+         min(CAST(date_trunc('month', message_date) AS DATE)) OVER (PARTITION BY channel_name) AS cohort_month
+  FROM ({CURRENT_MESSAGES_SQL}) c WHERE channel_name IS NOT NULL AND message_date IS NOT NULL)
+SELECT cohort_month, month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since_first,
+       (SELECT count(DISTINCT channel_name) FROM posts q WHERE q.cohort_month = p.cohort_month) AS cohort_channels,
+       count(DISTINCT channel_name) AS active_channels, count(*) AS posts
+FROM posts p GROUP BY cohort_month, month
+"""

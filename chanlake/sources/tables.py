@@ -36,11 +36,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    """Append a DataFrame to a Parquet table."""
-    write_table(df, path, mode="append")
-
-
 def read_written(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a Parquet table written by the warehouse (schema optional)."""
     reader = spark.read

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chanlake.functions.payload import is_integer_value, is_json_object, metric_texts, payload_variant
 from chanlake.functions.timestamps import parse_iso_instant
 from chanlake.operators.approx import approx_distinct_messages
-from chanlake.operators.ingest import normalize_payloads
+from chanlake.operators.ingest import normalize_payloads, payload_metric_errors, quarantined, validate_lake
 from chanlake.operators.reconcile import repost_spread, tracked_channel_freshness
 from chanlake.plans import streams
 from tests.conftest import tables_dir
@@ -81,3 +81,20 @@ def test_half_a_day_over_the_limit_is_stale(spark):
 def test_a_repeated_text_with_one_missing_date_stays(spark):
     posts = spark.sql("select 'x' as message_text, 'a' as channel_name, timestamp'2024-01-01' as message_date union all select 'x', 'b', null")
     assert {(r.channel_name, r.posts, r.delay_hours) for r in repost_spread(posts).collect()} == {("a", 1, 0.0), ("b", 1, None)}
+
+
+def test_a_stray_bracket_is_not_an_object(spark):
+    texts = ['{"id":7,"message":"m","views":5}] x', '{"id":7,"views":5}} x', '{"id":7,"views":5},{"views":5}', '{"id":7,"views":5']
+    lake = spark.createDataFrame([("2024-01-01/c.json", "c", 7, t) for t in texts],
+                                 "source_file string, channel_name string, message_id long, raw string").select(
+        "*", F.lit("2024-01-01").alias("message_date"), F.lit("2024-01-01").alias("scraped_at"))
+    assert [(r.message_id, r.has_image) for r in normalize_payloads(lake).collect()] == [(None, False)] * 4
+    assert [r.reasons for r in quarantined(validate_lake(lake)).collect()] == [["bad_payload"]] * 4
+    assert [r.views for r in lake.select(metric_texts(F.col("raw"))["views"].alias("views")).collect()] == [None] * 4
+
+
+def test_wrong_metrics_are_listed_as_written(spark):
+    values = ["120.0", "1e2", "1207.7", "true", '"4 5"', '{"a":1}', "45", "null"]
+    lake = spark.createDataFrame([("f", "c", 1, '{"views":%s}' % v) for v in values],
+                                 "source_file string, channel_name string, message_id long, raw string")
+    assert [r.raw_value for r in payload_metric_errors(lake).collect()] == values[:6]
