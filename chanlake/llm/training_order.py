@@ -36,7 +36,7 @@ DTYPE = np.dtype("u2")
 
 
 class WordIds(dict):
-    """Token ids of words that follow a space, as bytes, remembered up to a fixed number of words."""
+    """What encode gives for words that follow a space, remembered up to a fixed number of words."""
 
     LIMIT = 1_000_000
 
@@ -61,6 +61,7 @@ class Tokenizer:
             raise ValueError("token ids must fit two bytes")
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
         self.words = WordIds(self._encode)
+        self.sizes = WordIds(lambda word: len(self.encoding.encode_ordinary(word)))
 
     def _encode(self, text: str) -> bytes:
         return array("H", self.encoding.encode_ordinary(text)).tobytes()
@@ -76,6 +77,13 @@ class Tokenizer:
         first, *rest = text.split(" ")
         return b"".join([self._encode(first), *map(self.words.__getitem__, rest)])
 
+    def count(self, text: str) -> int:
+        """How many ids the whole text has."""
+        if re.search(r"\s ", text):
+            return len(self.encoding.encode_ordinary(text))
+        first, *rest = text.split(" ")
+        return len(self.encoding.encode_ordinary(first)) + sum(map(self.sizes.__getitem__, rest))
+
     def decode(self, ids: np.ndarray) -> str:
         return self.encoding.decode(ids.tolist())
 
@@ -157,11 +165,13 @@ def write_shards(documents: DataFrame, root: str, ranks_path: str, key: int = 1,
         ranks = spark.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = sum(1 for _ in _packed(batches, Tokenizer(ranks.value), length))
-        yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "n": [n]})
+        tokenizer = Tokenizer(ranks.value)
+        # every text is followed by the end token
+        tokens = sum(tokenizer.count(text) + 1 for batch in batches for text in batch["text"] if text)
+        yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "n": [-(-tokens // length)]})
 
     # one row per task
-    counts = {r["task"]: r["n"] for r in docs.mapInPandas(count, "task int, n long").collect()}
+    counts = {r["task"]: r["n"] for r in docs.select("text").mapInPandas(count, "task int, n long").collect()}
     offsets, total = {}, 0
     for task in sorted(counts):
         offsets[task] = total
