@@ -18,10 +18,11 @@ of the trusted texts, and the others, new to it, set these thresholds.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,6 +95,12 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": None, "gram": seen, "n": runs[seen]})
 
 
+def word_keys(words: Iterable[str]) -> list[int]:
+    """64-bit hashes of words, as Spark's xxhash64 gives them."""
+    hashes = [xxhash.xxh64_intdigest(word.encode("utf-8", "replace"), 42) for word in words]
+    return np.array(hashes, np.uint64).view(np.int64).tolist()
+
+
 def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     """What is taken off a count of 0, 1, 2 and 3 or more, given how many counts are 1, 2, 3 and 4."""
     n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
@@ -144,7 +151,7 @@ def spelling_costs(words: list[str], costs: np.ndarray) -> np.ndarray:
 def word_model(counted: DataFrame, spelling) -> tuple[DataFrame, dict[str, float], float]:
     """How much less each counted word (word, n) costs than its spelling.
 
-    Returns the gains of the rarer words (word, gain), those of the common
+    Returns the gains of the rarer words (word, a hash, and gain), those of the common
     words, and what every word costs besides its spelling.  spelling is the
     broadcast spelling model.
     """
@@ -161,7 +168,7 @@ def word_model(counted: DataFrame, spelling) -> tuple[DataFrame, dict[str, float
     gains = [F.col("word"), gain("word", "n").alias("gain")]
     common = F.col("n") >= size.all * COMMON_SHARE
     frequent = counted.where(common).select(*gains).toPandas()
-    return counted.where(~common).select(*gains), dict(zip(frequent["word"], frequent["gain"])), -float(np.log(left))
+    return counted.where(~common).select(F.xxhash64("word").alias("word"), gains[1]), dict(zip(frequent["word"], frequent["gain"])), -float(np.log(left))
 
 
 def perplexities(documents: DataFrame, trusted_ids: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -189,7 +196,7 @@ def perplexities(documents: DataFrame, trusted_ids: DataFrame, carried: Sequence
     gains, frequent, each = word_model(counted.where("word is not null"), spelling)
     common = context.broadcast(frequent)
 
-    @F.pandas_udf("cost double, n long, rare array<string>")
+    @F.pandas_udf("cost double, n long, rare array<long>, times array<int>")
     def cost(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table, known = spelling.value, common.value
         for texts in batches:
@@ -197,21 +204,23 @@ def perplexities(documents: DataFrame, trusted_ids: DataFrame, carried: Sequence
             for text in texts:
                 words, marked = split_words(text or "")
                 if not words:
-                    rows.append((None, 0, []))
+                    rows.append((None, 0, [], []))
                     continue
                 runs, found = grams(marked), list(map(known.get, words))
-                rare = [word for word, saving in zip(words, found) if saving is None]
-                rows.append((table[runs].sum(dtype=np.float64) + each * len(words) - sum(filter(None, found)), len(runs), rare))
-            yield pd.DataFrame(rows, columns=["cost", "n", "rare"]).astype({"cost": "float64", "n": "int64"})
+                rare = Counter(word for word, saving in zip(words, found) if saving is None)
+                rows.append((table[runs].sum(dtype=np.float64) + each * len(words) - sum(filter(None, found)), len(runs),
+                             word_keys(rare), list(rare.values())))
+            yield pd.DataFrame(rows, columns=["cost", "n", "rare", "times"]).astype({"cost": "float64", "n": "int64"})
 
     # The row numbers are written with the rows, so they stay the same from here on.
     scored = saved(docs.select(F.monotonically_increasing_id().alias("row"), *carried, "doc_id", "lang", cost("text").alias("c"))
                    .select("row", *carried, "doc_id", "lang", "c.*"), "costs")
     # Words that no trusted text has would find nothing; most of them are left out before the shuffle.
-    rare = among(scored.select("row", F.explode("rare").alias("word")), "word", gains.select("word"))
+    rare = among(scored.select("row", F.explode(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("times"))).alias("r"))
+                 .select("row", "r.*"), "word", gains.select("word"))
     less = (rare.join(gains, "word")
-            .groupBy("row").agg(F.sum("gain").alias("less")))
-    scored = saved(scored.drop("rare").join(less, "row", "left")
+            .groupBy("row").agg(F.sum(F.col("gain") * F.col("times")).alias("less")))
+    scored = saved(scored.drop("rare", "times").join(less, "row", "left")
                    .join(ids.where(judge), F.col("doc_id") == F.col("id"), "left")
                    .select(*carried, "doc_id", "lang", F.col("id").isNotNull().alias("judge"), "n",
                            (F.col("cost") - F.coalesce("less", F.lit(0.0))).alias("cost")), "perplexities")
