@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chanlake.llm.shared import WORD, read, running_totals, saved
+from chanlake.llm.shared import WORD, read, running_totals, saved, with_row_keys
 
 MOST_PASSES = 3
 # Documents of a source are summed up in so many parts.
@@ -49,7 +49,8 @@ def source_targets(sizes: DataFrame, most_passes: int = MOST_PASSES, weight=cycl
         F.when(F.col("full"), room).otherwise(F.least(F.col("common") * F.col("weight"), room)).cast("double").alias("target"))
 
 
-def mix(documents: DataFrame, seed: int = 1, most_passes: int = MOST_PASSES, weight=cycling_weights) -> tuple[DataFrame, DataFrame]:
+def mix(documents: DataFrame, seed: int = 1, most_passes: int = MOST_PASSES, weight=cycling_weights,
+        key: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The served copies and the documents they come from.
 
     Copies have row, pass (from 0), finish (virtual time) and words: the
@@ -57,13 +58,13 @@ def mix(documents: DataFrame, seed: int = 1, most_passes: int = MOST_PASSES, wei
     copy of a source that is under way then.  Documents have row, doc_id,
     source, size, source_size and target, one for each input row, whatever
     its values; a NULL source is a source, and a text without words is never
-    served.  The shuffle depends on seed, doc_id and text only, so reruns
-    agree.  Other columns are ignored.
+    served.  row is the column named by key, if any.  The shuffle depends on
+    seed, doc_id and text only, so reruns agree.  Other columns are ignored.
     """
     size = F.coalesce(F.regexp_count(F.col("text"), F.lit(WORD)), F.lit(0)).cast("long")
+    row = F.monotonically_increasing_id() if key is None else F.col(key)
     docs = saved(documents.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"),
-                                  F.xxhash64(F.lit(seed), "doc_id", "text").alias("shuffle"))
-                 .withColumn("row", F.monotonically_increasing_id()), "sizes")
+                                  F.xxhash64(F.lit(seed), "doc_id", "text").alias("shuffle"), row.alias("row")), "sizes")
     targets = source_targets(docs.groupBy("source").agg(F.sum("size").alias("source_size")), most_passes, weight)
     targets = saved(targets.withColumnRenamed("source", "s"), "targets")
     docs = docs.join(targets, F.col("source").eqNullSafe(F.col("s"))).drop("s", "weight")
@@ -81,14 +82,15 @@ def mix(documents: DataFrame, seed: int = 1, most_passes: int = MOST_PASSES, wei
 def mixed_documents(documents: DataFrame, seed: int = 1) -> DataFrame:
     """The mixture as documents, in serving order, each as often as it is served.
 
-    Texts stay whole: a copy under way at the end is in if half of it was served.  Rows that
-    share a doc_id are served together.
+    Texts stay whole: a copy under way at the end is in if half of it was
+    served.  Rows are told apart even if they share a doc_id or have none.
     """
-    copies, docs = mix(documents, seed)
-    served = (copies.join(docs, "row").where(2 * F.col("words") >= F.col("size"))
-              .groupBy(F.col("doc_id").alias("served_id"), "pass").agg(F.min("finish").alias("finish")))
-    return (documents.join(served, F.col("doc_id").eqNullSafe(F.col("served_id"))).orderBy("finish")
-            .select(*[documents[c] for c in documents.columns]))
+    keyed = with_row_keys(documents, "_row_key")
+    copies, docs = mix(keyed, seed, key="_row_key")
+    served = saved(copies.join(docs.select("row", "size"), "row").where(2 * F.col("words") >= F.col("size"))
+                   .select(F.col("row").alias("_served"), F.col("finish").alias("_finish")), "served")
+    return (keyed.join(served, F.col("_row_key") == F.col("_served")).orderBy("_finish", "_served")
+            .select(*[keyed[c] for c in documents.columns]))
 
 
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,4 +98,4 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     copies, docs = mix(read(spark, tables_dir, "documents"))
     taken = copies.groupBy(F.col("row").alias("r")).agg(F.sum("words").alias("taken"), F.min("finish").alias("first_finish"))
     return docs.join(taken, F.col("row") == F.col("r"), "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_finish")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source", "first_finish")

@@ -6,6 +6,7 @@ from functools import reduce
 
 import numpy as np
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -95,6 +96,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     return roots.union(edges.select("b", "b").distinct())
 
 
+def with_row_keys(df: DataFrame, name: str) -> DataFrame:
+    """df with a unique number for each row, which stays the same however often df is read.
+
+    Rows of a stored table are numbered by their file and their place in it,
+    so nothing is copied; other rows are stored first.
+    """
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    try:
+        files = df.select(file.alias("_file")).distinct()
+    except AnalysisException:
+        return saved(df.withColumn(name, F.monotonically_increasing_id()), "keyed")
+    # one row for each file
+    files = saved(files.select("_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_number")), "files")
+    return (df.withColumns({"_path": file, "_place": place}).join(files, F.col("_path") == F.col("_file"))
+            .select(*df.columns, (F.shiftleft("_number", 40) + F.col("_place")).alias(name)))
+
+
+def _spot(value: Column, bits: int) -> Column:
+    return F.xxhash64(value).bitwiseAND((1 << bits) - 1)
+
+
+def _spotted(df: DataFrame, column: str, ids: DataFrame, bits: int, how: str) -> tuple[DataFrame, Column]:
+    """df joined with a bitmap of the ids, and whether a row's id may be among them."""
+    spot = _spot(F.col(ids.columns[0]), bits)
+    words = (ids.select(F.shiftright(spot, 6).alias("_word"), spot.bitwiseAND(63).cast("int").alias("_bit"))
+             .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
+    met = df.withColumn("_spot", _spot(F.col(column), bits)).join(F.broadcast(words), F.shiftright("_spot", 6) == F.col("_word"), how)
+    return met, F.expr("coalesce(_bits & shiftleft(1L, cast(_spot & 63 as int)), 0L) != 0")
+
+
 def among(df: DataFrame, column: str, ids: DataFrame, bits: int = 26) -> DataFrame:
     """Rows of df whose id may be in ids (a table of one column): all that are, few others.
 
@@ -102,16 +133,20 @@ def among(df: DataFrame, column: str, ids: DataFrame, bits: int = 26) -> DataFra
     2^(bits-6) rows whatever their number, so df isn't shuffled.  With very
     many ids more other rows stay, and the exact join that follows drops them.
     """
-    def place(value: Column) -> Column:
-        return F.xxhash64(value).bitwiseAND((1 << bits) - 1)
+    met, possible = _spotted(df, column, ids, bits, "inner")
+    return met.where(possible).select(*[df[c] for c in df.columns])
 
-    spot = place(F.col(ids.columns[0]))
-    words = (ids.select(F.shiftright(spot, 6).alias("_word"), spot.bitwiseAND(63).cast("int").alias("_bit"))
-             .groupBy("_word").agg(F.expr("bit_or(shiftleft(1L, _bit))").alias("_bits")))
-    spotted = df.withColumn("_spot", place(F.col(column)))
-    return (spotted.join(F.broadcast(words), F.shiftright("_spot", 6) == F.col("_word"))
-            .where(F.expr("(_bits & shiftleft(1L, cast(_spot & 63 as int))) != 0"))
-            .select(*[df[c] for c in df.columns]))
+
+def without(df: DataFrame, column: str, ids: DataFrame, bits: int = 26) -> DataFrame:
+    """Rows of df whose id, never NULL, is not in ids (a stored table of one column).
+
+    Only rows that the same bitmap can't clear are joined with the ids; the
+    others pass without a shuffle.
+    """
+    met, possible = _spotted(df, column, ids, bits, "left")
+    unsure = met.where(possible).select(*[df[c] for c in df.columns])
+    clear = met.where(~possible).select(*[df[c] for c in df.columns])
+    return clear.union(unsure.join(ids, unsure[column] == ids[ids.columns[0]], "left_anti"))
 
 
 def running_totals(df: DataFrame, groups: list[str], bucket: Column, order: list[str], size: str,

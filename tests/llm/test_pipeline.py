@@ -44,3 +44,24 @@ def test_rows_with_missing_or_repeated_ids(spark):
     more = spark.createDataFrame([(None, junk.text, junk.lang, "s"), (junk.doc_id, good.text, good.lang, "s")], schema)
     again = corpus_pipeline.keep_good_text(spark, docs.union(more), folder).where("source = 's'")
     assert [(r.doc_id, r.text) for r in again.collect()] == [(junk.doc_id, good.text)]
+
+
+def test_mixing_tells_rows_apart(spark):
+    # invented texts of ten words; no row has an id, and one column is named like the operator's own
+    docs = spark.createDataFrame([(None, f"{source} {i} " + "w " * 8, "en", source, 1.0) for source in "abc" for i in range(200)],
+                                 "doc_id long, text string, lang string, source string, finish double")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns
+    assert {r.source: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 100, "b": 200, "c": 300}
+
+
+def test_stages_take_empty_tables_and_very_long_texts(spark):
+    folder = tables_dir("sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    rng = random.Random(9)
+    long_text = " ".join(f"w{rng.randrange(10**5)}" for _ in range(200_000))
+    long = spark.createDataFrame([(10**9, long_text)], "doc_id long, text string").selectExpr(
+        *["doc_id" if c == "doc_id" else "text" if c == "text" else f"cast(null as {t}) {c}" for c, t in docs.dtypes])
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), folder).count() == 0, name
+        assert stage(spark, long, folder).count() > 0 or name == "quality classifier", name
