@@ -14,7 +14,7 @@ from chanlake.llm.decontamination import find_leaks
 from chanlake.llm.mixing import mixed_documents
 from chanlake.llm.near_duplicates import near_duplicate_groups
 from chanlake.llm.quality import classify_quality, trusted_documents
-from chanlake.llm.shared import read, saved
+from chanlake.llm.shared import read, saved, with_row_keys, without
 from chanlake.llm.training_order import ranks_file, shared_folder, write_shards
 
 
@@ -22,11 +22,6 @@ from chanlake.llm.training_order import ranks_file, shared_folder, write_shards
 KEY = "_row_key"
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """docs with a unique number for each row, written so that it stays the same."""
-    return saved(docs.withColumn(KEY, F.monotonically_increasing_id()), "keyed")
-
-
 def _by_key(keyed: DataFrame) -> DataFrame:
     """Key, as doc_id, and text of every row, for operators that tell documents apart by doc_id."""
     return keyed.select(F.col(KEY).alias("doc_id"), "text")
@@ -34,20 +29,19 @@ def _by_key(keyed: DataFrame) -> DataFrame:
 
 def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows whose key is not in dropped (a table of one column), without their keys."""
-    gone = dropped.toDF("dropped_key").distinct()
-    return keyed.join(gone, keyed[KEY] == gone["dropped_key"], "left_anti").drop(KEY)
+    return without(keyed, KEY, saved(dropped.toDF("dropped_key").distinct(), "dropped")).drop(KEY)
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    keyed = _keyed(docs)
+    keyed = with_row_keys(docs, KEY)
     judged = classify_quality(keyed, trusted_documents(spark, tables_dir), carried=[KEY])
     return _without(keyed, judged.where("not accepted").select(KEY))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every group of near duplicates: the one with the least id, if any has one."""
-    keyed = _keyed(docs)
+    keyed = with_row_keys(docs, KEY)
     groups = near_duplicate_groups(_by_key(keyed)).select(F.col("doc_id").alias("member"), "component_id")
     placed = saved(groups.join(keyed.select(KEY, "doc_id"), F.col("member") == F.col(KEY))
                    .select("member", "component_id", F.struct(F.col("doc_id").isNull(), "doc_id", "member").alias("rank")), "groups")
@@ -57,7 +51,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    keyed = _keyed(docs)
+    keyed = with_row_keys(docs, KEY)
     return _without(keyed, find_leaks(_by_key(keyed), read(spark, tables_dir, "benchmark")).select("doc_id"))
 
 
