@@ -23,33 +23,33 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chanlake.llm.shared import LOWERED, among, read, saved, scrambled
+from chanlake.llm.shared import WordHashes, among, read, saved, scrambled, with_row_keys
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-_LOWER = str.maketrans(*LOWERED)
 # Documents in a block, slices that a term is hashed to, and slices for each
 # term of the block's largest document: about one bit in five is set there.
 BLOCK, HASHES, SLICES_PER_TERM = 1024, 3, 14
 # Queries are answered together up to so many terms; more take further passes over the index.
-TERMS_AT_ONCE = 50_000
+TERMS_AT_ONCE = 10_000
 
 INDEX = "term string, df long, documents long, length long, doc_ids array<long>, texts array<long>, sizes array<long>, slices binary"
 
 
 def terms(text: str | None) -> list[str]:
     """A text's terms: runs of letters, digits and non-ASCII characters, only A-Z lower-cased."""
-    return TERM.findall(text.translate(_LOWER)) if text else []
+    # bytes.lower() changes ASCII letters only
+    return TERM.findall(text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")) if text else []
 
 
-def level(count: int) -> int:
+def levels(counts: np.ndarray) -> np.ndarray:
     """0 for one occurrence, 1 for two, 2 for up to four, 3 for up to eight and so on."""
-    return (count - 1).bit_length()
+    return np.ceil(np.log2(counts)).astype(np.int64)
 
 
-def places(term: str, levels: int, slices: int) -> np.ndarray:
-    """The slices of a term at each of its levels, one row per level."""
-    base = np.uint64(xxhash.xxh3_64_intdigest(term.encode("utf-8", "surrogatepass")))
-    return (scrambled(base + np.arange(levels * HASHES, dtype=np.uint64)) % np.uint64(slices)).astype(np.int64).reshape(levels, HASHES)
+def places(hashes: np.ndarray, level: int, slices: int) -> np.ndarray:
+    """The slices of terms at a level, one row per term."""
+    steps = np.arange(level * HASHES, (level + 1) * HASHES, dtype=np.uint64)
+    return (scrambled(hashes[:, None] + steps) % np.uint64(slices)).astype(np.int64)
 
 
 def text_key(text: str | None) -> int:
@@ -62,16 +62,15 @@ def _rows(**columns: list) -> pd.DataFrame:
     return pd.DataFrame({name: columns.get(name) for name in (c.split()[0] for c in INDEX.split(", "))})
 
 
-def _block(docs: list[tuple[int, int, int, Counter]]) -> pd.DataFrame:
-    entries = [sum(level(n) + 1 for n in counts.values()) for *_, counts in docs]
-    slices = max(64, SLICES_PER_TERM * max(entries))
+def _block(docs: list[tuple[int, int, int, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+    """One block of documents: id, text key, length, and the hashes and levels of their terms."""
+    slices = max(64, SLICES_PER_TERM * max(int(d[4].sum()) + len(d[4]) for d in docs))
     bits = np.zeros((slices, -(-len(docs) // 8) * 8), bool)
-    for column, (*_, counts) in enumerate(docs):
-        base = np.fromiter((xxhash.xxh3_64_intdigest(t.encode("utf-8", "surrogatepass")) for t in counts), np.uint64, len(counts))
-        levels = np.fromiter(map(level, counts.values()), np.int64, len(counts))
-        for k in range(int(levels.max()) + 1):
-            steps = np.arange(k * HASHES, (k + 1) * HASHES, dtype=np.uint64)
-            bits[(scrambled(base[levels >= k, None] + steps) % np.uint64(slices)).astype(np.int64), column] = True
+    columns = np.repeat(np.arange(len(docs)), [len(d[3]) for d in docs])
+    hashes, highest = np.concatenate([d[3] for d in docs]), np.concatenate([d[4] for d in docs])
+    for level in range(int(highest.max()) + 1):
+        held = highest >= level
+        bits[places(hashes[held], level, slices), columns[held, None]] = True
     return _rows(doc_ids=[[d[0] for d in docs]], texts=[[d[1] for d in docs]], sizes=[[d[2] for d in docs]],
                  slices=[np.packbits(bits, axis=1).tobytes()])
 
@@ -80,6 +79,7 @@ def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Blocks of signatures, and counts of documents by term, a part of them at a time."""
     waiting: dict[int, list] = {}
     found, documents, length = Counter(), 0, 0
+    hashes = WordHashes()
 
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -98,7 +98,8 @@ def _indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             size = len(counts)
             kind = int(3 * math.log2(size))
             docs = waiting.setdefault(kind, [])
-            docs.append((int(doc_id), text_key(text), len(held), counts))
+            times = np.fromiter(counts.values(), np.int64, size)
+            docs.append((int(doc_id), text_key(text), len(held), hashes.of(counts), levels(times)))
             if len(docs) >= max(8, min(BLOCK, 400_000 // size // 8 * 8)):
                 yield _block(waiting.pop(kind))
     for docs in waiting.values():
@@ -134,11 +135,12 @@ class Queries:
         known = {term: i for i, term in enumerate(self.terms)}
         self.weights = np.zeros(len(self.terms), np.int64)
         self.asked: list[list[int]] = [[] for _ in self.items]
-        self.askers: list[list[int]] = [[] for _ in self.terms]
         for r in rows:
             self.weights[known[r["term"]]] = r["weight"]
             self.asked[number[r["item_id"]]].append(known[r["term"]])
-            self.askers[known[r["term"]]].append(number[r["item_id"]])
+        self.hashes = WordHashes().of(self.terms)
+        # every query's terms one after the other; each query has at least one
+        self.flat, self.starts = np.concatenate(self.asked), np.cumsum([0, *map(len, self.asked[:-1])])
 
     def relative(self, sizes: np.ndarray) -> np.ndarray:
         return 100 - 90 + 90 * sizes * self.documents // self.length
@@ -148,39 +150,45 @@ class Queries:
         bits = np.frombuffer(slices, np.uint8).reshape(-1, -(-len(sizes) // 8))
         relative = self.relative(sizes)
         most = [share(2 ** k, relative) for k in range(int(sizes.max()).bit_length() + 1)]
-        totals = np.zeros((len(self.items), len(sizes)), np.int64)
-        for term, weight, askers in zip(self.terms, self.weights, self.askers):
-            # the term adds at most its share at the highest level where it may stand
-            added = np.zeros(len(sizes), np.int64)
-            for k, spots in enumerate(places(term, len(most), len(bits))):
-                here = bits[spots[0]] & bits[spots[1]] & bits[spots[2]]
-                if not here.any():
-                    break
-                mask = np.unpackbits(here, count=len(sizes)).view(bool)
-                added[mask] = weight * most[k][mask]
-            totals[askers] += added
-        return totals
-
-
-def _pairs(index: DataFrame, queries, k: int, least: dict | None) -> DataFrame:
-    """Documents that may be among a query's k best: the k highest bounds of each block, or all that reach least."""
+        # what each term adds at most: the share at the highest level where it may stand
+        added = np.zeros((len(self.terms), len(sizes)), np.int64)
+        left = np.arange(len(self.terms))
+        for level, highest in enumerate(most):
+            at = places(self.hashes[left], level, len(bits))
+            here = bits[at[:, 0]] & bits[at[:, 1]] & bits[at[:, 2]]
+            some = here.any(axis=1)
+            left, here = left[some], np.unpackbits(here[some], axis=1, count=len(sizes)).view(bool)
+            if not len(left):
+                break
+            added[left] = np.where(here, self.weights[left, None] * highest, added[left])
+        return np.add.reduceat(added[self.flat], self.starts, axis=0)
+
+
+PAIRS = "block long, item_id long, doc long, text_key long, bound long, rest long"
+
+
+def _pairs(blocks: DataFrame, queries, k: int, least: dict | None = None) -> DataFrame:
+    """Documents of each block with the k highest bounds for a query, or all whose bound reaches least.
+
+    rest is the highest bound of the block's other documents.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         asked = queries.value
         for batch in batches:
-            for ids, texts, sizes, slices in zip(batch["doc_ids"], batch["texts"], batch["sizes"], batch["slices"]):
-                parts = []
-                for item, bounds in zip(asked.items, asked.bounds(np.asarray(sizes), slices)):
-                    if least is None:
-                        kept = np.argsort(-bounds, kind="stable")[:k]
-                        kept = kept[bounds[kept] > 0]
-                    else:
-                        kept = np.flatnonzero(bounds >= max(1, least.get(item, 1)))
-                    parts.append(pd.DataFrame({"item_id": item, "doc": np.asarray(ids)[kept],
-                                               "text_key": np.asarray(texts)[kept], "bound": bounds[kept]}))
-                yield pd.concat(parts)
-
-    blocks = index.where("slices is not null").select("doc_ids", "texts", "sizes", "slices")
-    return blocks.mapInPandas(run, "item_id long, doc long, text_key long, bound long")
+            for block, ids, texts, sizes, slices in zip(*(batch[c] for c in ("block", "doc_ids", "texts", "sizes", "slices"))):
+                bounds = asked.bounds(np.asarray(sizes), slices)
+                order = np.argsort(-bounds, axis=1, kind="stable")
+                ranked = np.take_along_axis(bounds, order, axis=1)
+                if least is None:
+                    kept = (ranked > 0) & (np.arange(len(sizes)) < k)
+                else:
+                    kept = ranked >= np.array([max(1, least.get(item, 1)) for item in asked.items])[:, None]
+                query, rank = np.nonzero(kept)
+                rest = np.pad(ranked, ((0, 0), (0, 1)))[np.arange(len(ranked)), kept.sum(axis=1)]
+                yield pd.DataFrame({"block": block, "item_id": np.array(asked.items)[query], "doc": np.asarray(ids)[order[query, rank]],
+                                    "text_key": np.asarray(texts)[order[query, rank]], "bound": ranked[query, rank], "rest": rest[query]})
+
+    return blocks.mapInPandas(run, PAIRS)
 
 
 def _scored(documents: DataFrame, pairs: DataFrame, queries) -> DataFrame:
@@ -227,6 +235,7 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, terms_at_once:
     """
     spark = documents.sparkSession
     index = build_index(documents)
+    blocks = with_row_keys(index.where("slices is not null").select("doc_ids", "texts", "sizes", "slices"), "block")
     asked = saved(query_terms(queries), "terms")
     total = index.agg(F.coalesce(F.sum("documents"), F.lit(0)).alias("n"), F.coalesce(F.sum("length"), F.lit(0)).alias("l")).first()
     counts = index.where("term is not null").join(asked.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.sum("df").alias("df"))
@@ -243,10 +252,16 @@ def search(documents: DataFrame, queries: DataFrame, k: int = 10, terms_at_once:
         sent = spark.sparkContext.broadcast(Queries(rows, total.n, total.l))
         # the k best bounds overall are scored first; the k-th score is what others must be able to reach
         highest = Window.partitionBy("item_id").orderBy(F.desc("bound"), "doc")
-        first = saved(_pairs(index, sent, k, None).withColumn("r", F.row_number().over(highest)).where(F.col("r") <= k), "first")
+        bounds = saved(_pairs(blocks, sent, k), "bounds")
+        first = saved(bounds.withColumn("r", F.row_number().over(highest)).where(F.col("r") <= k).drop("r"), "first")
         scores = _scored(documents, first, sent).withColumn("rank", F.row_number().over(best)).where(F.col("rank") == k)
         least = {r.item_id: r.score for r in scores.select("item_id", "score").collect()}
-        able = saved(_pairs(index, sent, k, least), "candidates")
+        reached = spark.createDataFrame([(item, least.get(item, 1)) for item in sent.value.items], "item long, least long")
+        able = bounds.join(F.broadcast(reached), F.col("item_id") == F.col("item"))
+        # only blocks that may hold more such documents are looked through again
+        again = able.where("rest >= least").select(F.col("block").alias("_block")).distinct()
+        more = _pairs(blocks.join(again, F.col("block") == F.col("_block"), "left_semi"), sent, k, least)
+        able = saved(able.where("bound >= least").select(*more.columns).union(more).drop("rest").distinct(), "candidates")
         found = found.union(_scored(documents, able, sent).where("score > 0")
                             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
     return found.select("item_id", "rank", "doc_id", "score")

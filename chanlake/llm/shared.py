@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 
 import numpy as np
@@ -41,17 +42,18 @@ def ascii_lower(text: Column) -> Column:
 
 
 class WordHashes(dict):
-    """64-bit hashes of words (bytes), remembered up to a fixed number of words."""
+    """64-bit hashes of words (bytes or text), remembered up to a fixed number of words."""
 
     LIMIT = 1_000_000
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes | str) -> int:
         if len(self) >= self.LIMIT:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        data = word if isinstance(word, bytes) else word.encode("utf-8", "surrogatepass")
+        value = self[word] = xxhash.xxh3_64_intdigest(data)
         return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
+    def of(self, words: Collection[bytes | str]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
