@@ -7,7 +7,6 @@ window of a text votes, weighted by the bytes it holds.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,10 +18,14 @@ from chanlake.llm.shared import read
 
 WINDOW, WIDTHS, FILTERS = 128, (2, 3, 4), 16
 TRAINING_ROWS, STEPS, BATCH, RATE = 6_000, 400, 256, 0.01
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; numerals such as ½ or ① are none."""
+    return any(map(str.isalpha, text))
+
+
 def windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Whole texts cut into windows: (windows as bytes, each text's first window, bytes held).
 
@@ -117,21 +120,22 @@ class ByteNetwork:
 
 
 def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> ByteNetwork | None:
-    """Fit the network on at most 'rows' labelled texts (columns doc_id, text, lang); None without any.
+    """Fit the network on about 'rows' labelled texts (columns doc_id, text, lang); None without any.
 
-    The sample is the rows with the least hash of their id, and one piece of
-    each text from a place that the hash gives.
+    The sample is the rows whose hashed id lies below the share that gives so
+    many, however many tasks there are, and every window of their texts.
     """
-    order = F.xxhash64(F.col("doc_id").cast("string"))
-    place = F.lit(1) + F.pmod(order, F.greatest(F.char_length("text") - WINDOW, F.lit(1)))
-    sample = (labelled.where("lang is not null and text is not null").select(order.alias("o"), "lang", F.substr(
-        F.col("text"), place.cast("int"), F.lit(WINDOW)).alias("piece")).orderBy("o", "lang", "piece").limit(rows).collect())
-    sample = [r for r in sample if LETTER.search(r["piece"])]
+    labelled = labelled.where("lang is not null and text is not null")
+    share = min(1.0, rows / max(1, labelled.count()))
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 30))
+    sample = [r for r in labelled.where(place < int(share * (1 << 30))).select("lang", "text").collect() if has_letter(r["text"])]
     if not sample:
         return None
+    sample.sort()
     labels = sorted({r["lang"] for r in sample})
-    cut, starts, _ = windows([r["piece"] for r in sample])
-    return ByteNetwork(labels).fit(cut[starts], np.array([labels.index(r["lang"]) for r in sample]))
+    cut, starts, _ = windows([r["text"] for r in sample])
+    target = np.repeat([labels.index(r["lang"]) for r in sample], np.diff([*starts, len(cut)]))
+    return ByteNetwork(labels).fit(cut, target)
 
 
 def predict(network: ByteNetwork | None) -> Column:
@@ -141,7 +145,7 @@ def predict(network: ByteNetwork | None) -> Column:
         pairs = network and network.pairs()
         for texts in batches:
             out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0}, index=range(len(texts)))
-            known = [i for i, t in enumerate(texts) if network and t and LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if network and t and has_letter(t)]
             for start in range(0, len(known), 500):
                 some = known[start:start + 500]
                 cut, starts, held = windows([texts.iloc[i] for i in some])

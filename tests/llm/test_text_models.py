@@ -150,3 +150,11 @@ def test_toxicity_on_unseen_texts(spark):
 def test_short_texts_have_a_fingerprint(text):
     assert fingerprints.likeness(fingerprints.fingerprint(text), fingerprints.fingerprint(text)) == 1
     assert bool(fingerprints.fingerprint(text)) == bool(text)
+
+
+def test_numerals_have_no_language(spark):
+    # invented texts; one is very long
+    rows = [(i, "the cat and the dog", "en") if i % 2 else (i, "der Hund und die Katze", "de") for i in range(60)]
+    rows += [(100, "½ ² ① 12", "en"), (101, "", "en"), (102, "und die Katze " * 50_000, "de")]
+    found = {r.doc_id: r.lang_pred for r in language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert (found[100], found[101], found[102]) == ("und", "und", "de")
