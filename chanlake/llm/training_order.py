@@ -15,6 +15,7 @@ import re
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -88,6 +89,12 @@ class Tokenizer:
         return self.encoding.decode(ids.tolist())
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(ranks: bytes) -> Tokenizer:
+    """The tokenizer of these ranks, kept with its remembered words from one task to the next."""
+    return Tokenizer(ranks)
+
+
 class Permutation:
     """Keyed one-to-one order of the numbers 0 to size - 1."""
 
@@ -165,7 +172,7 @@ def write_shards(documents: DataFrame, root: str, ranks_path: str, key: int = 1,
         ranks = spark.sparkContext.broadcast(file.read())
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer(ranks.value)
+        tokenizer = tokenizer_of(ranks.value)
         # every text is followed by the end token
         tokens = sum(tokenizer.count(text) + 1 for batch in batches for text in batch["text"] if text)
         yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "n": [-(-tokens // length)]})
@@ -187,7 +194,7 @@ def write_shards(documents: DataFrame, root: str, ranks_path: str, key: int = 1,
             return pd.DataFrame({"slot": order.slots(numbers), "sequence": numbers,
                                  "doc_ids": [r[1] for r in rows], "tokens": [r[0] for r in rows]})
 
-        for row in _packed(batches, Tokenizer(ranks.value), length):
+        for row in _packed(batches, tokenizer_of(ranks.value), length):
             rows.append(row)
             done += 1
             if len(rows) == 2000:
