@@ -21,7 +21,9 @@ RULES = [
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 ]
-DAMPING, STEPS = 0.85, 8
+DAMPING = 0.85
+# Ranks have settled when a step moves less than this, of 1 for each kind.
+SETTLED = 0.001
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(https?://[^"'\s>]+)"""
 
 
@@ -60,31 +62,38 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links")))
 
 
-def spread(edges: DataFrame, seeds: DataFrame, steps: int = STEPS) -> DataFrame:
+def spread(edges: DataFrame, seeds: DataFrame, settled: float = SETTLED) -> DataFrame:
     """Personalised PageRank of trust and distrust: (host, kind, rank), kind being allow or block.
 
     seeds has host, kind and share, the shares of a kind adding up to 1.
-    Trust follows the edges, distrust runs against them.
+    Trust follows the edges, distrust runs against them.  Steps are repeated
+    until one reaches no further host and changes the ranks by less than
+    settled in total.
     """
     both = edges.select(F.lit("allow").alias("kind"), "source", "target", "links").union(
         edges.select(F.lit("block"), "target", "source", "links"))
     totals = both.groupBy("kind", "source").agg(F.sum("links").alias("total"))
     moves = saved(both.join(totals, ["kind", "source"]).select("kind", "source", "target", (F.col("links") / F.col("total")).alias("part")), "edges")
     start = saved(seeds.select("host", "kind", (F.col("share") * (1 - DAMPING)).alias("rank")), "seeds")
-    ranks = start
-    for _ in range(steps):
-        moved = (ranks.withColumnRenamed("host", "source").join(moves, ["kind", "source"])
-                 .select(F.col("target").alias("host"), "kind", (F.col("rank") * F.col("part") * DAMPING).alias("rank")))
-        ranks = saved(moved.union(start).groupBy("host", "kind").agg(F.sum("rank").alias("rank")), "ranks")
-    return ranks
-
-
-def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, steps: int = STEPS) -> DataFrame:
+    ranks, unknown = start, F.lit(None).cast("double").alias("before")
+    while True:
+        moved = (ranks.select(F.col("host").alias("source"), "kind", "rank").join(moves, ["kind", "source"])
+                 .select(F.col("target").alias("host"), "kind", (F.col("rank") * F.col("part") * DAMPING).alias("rank"), unknown))
+        # A host once reached is reached by every later step too.
+        ranks = saved(moved.union(start.select("*", unknown)).union(ranks.select("host", "kind", F.lit(0.0), "rank"))
+                      .groupBy("host", "kind").agg(F.sum("rank").alias("rank"), F.sum("before").alias("before")), "ranks")
+        change = ranks.agg(F.count_if(F.col("before").isNull()).alias("new"),
+                           F.coalesce(F.sum(F.abs(F.col("rank") - F.col("before"))), F.lit(0.0)).alias("moved")).first()
+        if not change.new and change.moved < settled:
+            return ranks.drop("before")
+
+
+def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None, settled: float = SETTLED) -> DataFrame:
     """Judge every page's url by the longest fitting rule or else by its host's trust.
 
     Returns page_id, host, path, rule (NULL where none fits), verdict, trust
     and distrust, one row per input row.  A host that neither reaches is
-    allowed.  A NULL url or one without '://' has empty host and path, no
+    allowed, and so is one that both reach equally.  A NULL url or one without '://' has empty host and path, no
     rule, and is allowed.  Other columns are ignored.
     """
     rules = RULES if rules is None else rules
@@ -93,7 +102,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     judged = saved(placed.drop("html"), "pages")
     seeds = judged.where("fit is not null").groupBy("host", F.col("fit.verdict").alias("kind")).agg(F.count(F.lit(1)).alias("n"))
     totals = seeds.groupBy("kind").agg(F.sum("n").alias("all"))
-    ranks = spread(host_edges(placed), seeds.join(totals, "kind").select("host", "kind", (F.col("n") / F.col("all")).alias("share")), steps)
+    ranks = spread(host_edges(placed), seeds.join(totals, "kind").select("host", "kind", (F.col("n") / F.col("all")).alias("share")), settled)
     trust = ranks.groupBy(F.col("host").alias("h")).agg(
         F.sum(F.when(F.col("kind") == "allow", F.col("rank"))).alias("trust"),
         F.sum(F.when(F.col("kind") == "block", F.col("rank"))).alias("distrust"))
