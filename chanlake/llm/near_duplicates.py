@@ -6,9 +6,10 @@ an odd sketch (the parity bitmap of one MinHash sample per bin) tells from
 the population count of two sketches' XOR whether a pair can be similar
 enough; what passes is confirmed on the full sets.
 
-Work inside a band's bucket stays linear for groups that hang together: each
-member is first compared with the bucket's central member, and only members
-whose components still differ are compared further.
+Work stays near linear for groups that hang together: each member of a band's
+bucket is first compared with the bucket's central member.  Members whose
+components still differ are compared further only if they share one of their
+rarest shingles, so pages of one template aren't compared pair by pair.
 """
 
 from __future__ import annotations
@@ -88,6 +89,12 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "shingles": [shingle_set(t, hashes).tobytes() for t in batch["text"]]})
 
 
+def _shingle_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hashes = WordHashes()
+    for batch in batches:
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(t, hashes).view(np.int64) for t in batch["text"]]})
+
+
 def _similar(threshold: int):
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -132,6 +139,24 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, threshold: int) -> DataFrame:
             .where(_similar(threshold)("left", "right")).select("a", "b"))
 
 
+def rare_shingles(docs: DataFrame, threshold: int) -> DataFrame:
+    """(doc_id, shingle): those of a text's rarest shingles that other texts of docs hold too.
+
+    Sets that overlap by threshold percent share one of so many of their
+    rarest shingles, in one order for all: the share that may differ, and one
+    more.  Pages that have only a template in common share none of them.
+    """
+    sets = docs.mapInPandas(_shingle_lists, "doc_id long, shingles array<long>")
+    held = saved(sets.select("doc_id", F.size("shingles").alias("n"), F.xxhash64("shingles").alias("set"),
+                             F.explode("shingles").alias("shingle")), "shingles")
+    counts = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    common = (held.join(counts, "shingle").groupBy("doc_id", "set", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common")))
+    # Shingles of one text only come first in that order.
+    left = F.expr(f"greatest(0, n * {100 - threshold} div 100 + 1 - (n - size(common)))").cast("int")
+    return common.select("doc_id", F.explode(F.slice("common", F.lit(1), left)["shingle"]).alias("shingle")).distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, threshold: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by threshold percent or more.
 
@@ -168,20 +193,23 @@ def near_duplicate_groups(documents: DataFrame, threshold: int = 80) -> DataFram
     links = saved(_confirmed(docs, best, threshold), "links")
     roots = connected_components(links)
 
-    # Then what is still apart inside a bucket: all members outside the largest
-    # component against every member of another component.
+    # Then what is still apart inside a bucket, found by rare shingles: in each
+    # shingle's group, all members outside the largest component against every
+    # member of another component.
     sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
     placed = (members.join(roots.join(sizes, "root"), F.col("doc_id") == F.col("node"), "left")
               .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root"), F.coalesce("size", F.lit(1)).alias("size")))
-    apart = (placed.groupBy("band").agg(F.max(F.struct("size", "root")).alias("main"), F.min("root").alias("lo"),
-                                        F.max("root").alias("hi"))
-             .where("lo != hi").select("band", F.col("main.root").alias("main")))
-    open_members = saved(placed.join(apart, "band").join(heads, "doc_id"), "open")
-    x, y = open_members.where("root != main").alias("x"), open_members.alias("y")
-    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.root") != F.col("y.root"))
+    apart = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi").select("band")
+    unsettled = saved(placed.join(apart, "band").select("doc_id", "root", "size").distinct(), "open")
+    rare = rare_shingles(among(docs, "doc_id", unsettled.select("doc_id")), threshold).join(unsettled, "doc_id")
+    rare = saved(rare, "rare")
+    mixed = (rare.groupBy("shingle").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.min("root").alias("lo"),
+                                         F.max("root").alias("hi")).where("lo != hi").select("shingle", "main"))
+    met = rare.join(mixed, "shingle").join(traits, "doc_id")
+    x, y = met.where("root != main").alias("x"), met.alias("y")
+    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
                    & ((F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-                   & _can_be_similar("x", "y", threshold)
-                   & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")))
+                   & _can_be_similar("x", "y", threshold))
             .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
     more = _confirmed(docs, saved(rest, "pairs"), threshold)
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))

@@ -2,7 +2,7 @@
 
 import random
 
-from chanlake.llm.near_duplicates import near_duplicate_groups
+from chanlake.llm.near_duplicates import near_duplicate_groups, rare_shingles
 from chanlake.llm.shared import connected_components
 
 SCHEMA = "doc_id long, text string, n_shingles string, component_id int"
@@ -48,6 +48,17 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert len(found) == len(rows)
 
 
+def test_pages_of_one_template_are_not_compared(spark):
+    template = [f"menu{i}" for i in range(80)]
+    pages = {i: " ".join(template + [f"page{i}word{k}" for k in range(20)]) for i in range(2000)}
+    pages |= {5000 + i: pages[i] + " more" for i in range(5)}
+    docs = spark.createDataFrame(list(pages.items()), "doc_id long, text string")
+    shared = {r.doc_id for r in rare_shingles(docs, 80).collect()}
+    assert shared == {*range(5), *range(5000, 5005)}
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(docs).collect()}
+    assert found == {i: i % 5000 for i in pages}
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     rows = [(None, "a b c", None, None), (3, "a b c", None, None), (3, "a b c", None, None), (9, "a b c", None, None)]
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
