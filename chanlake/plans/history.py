@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.config import DEFAULT_TOP_VIEWED_LIMIT, MAX_LIMIT, check_limit
-from chanlake.operators import approx, history
+from chanlake.operators import approx, history, periods
 from chanlake.plans import inputs
 from chanlake.plans.star import STAGED_MESSAGES_SQL
 from chanlake.session import work_dir
 from chanlake.sources import batches
 from chanlake.sources.lake import file_channel
+from chanlake.sources.tables import read_written
 
 
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,6 +121,13 @@ def approx_distinct_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_distinct_messages(inputs.staged(spark, tables_dir))
 
 
+def daily_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct messages, channels and texts per day, week, month and year, from stored daily summaries."""
+    path = work_dir(spark, "daily-summaries")
+    periods.add_to_summaries(spark, inputs.staged(spark, tables_dir), path)
+    return periods.period_counts(read_written(spark, path, periods.SUMMARY))
+
+
 def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of current views per channel."""
     return approx.approx_view_quantiles(current(spark, tables_dir))
