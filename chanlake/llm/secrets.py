@@ -68,6 +68,11 @@ def listed(found: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def count_of(found: Column, kind: str) -> Column:
+    """How many of the spans are of this kind."""
+    return F.size(F.filter(found, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def find_secrets(documents: DataFrame, repository: str = "doc_id", owner: str = "source",
                  example_owners: int = EXAMPLE_OWNERS, example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """Secrets of every document, with the corpus-wide spread of their values.
@@ -116,8 +121,7 @@ def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     spread has 'repositories:owners' for every span of the list, in its order.
     """
     found = find_secrets(read(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, (kind, *_) in enumerate(PATTERNS)]
+    counts = [count_of(F.col("base"), kind).alias(f"n_{kind}") for kind, *_ in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
                         listed(F.concat("base", "owned")).alias("spans"),
                         F.array_join(F.transform("spread", lambda s: F.concat_ws(
