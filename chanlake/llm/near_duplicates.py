@@ -8,8 +8,12 @@ enough; what passes is confirmed on the full sets.
 
 Work stays near linear for groups that hang together: each member of a band's
 bucket is first compared with the bucket's central member.  Members whose
-components still differ are compared further only if they share one of their
-rarest shingles, so pages of one template aren't compared pair by pair.
+components still differ are looked at further only if they share one of their
+rarest shingles, so pages of one template aren't compared pair by pair.  Those
+that do are described by their edits, the shingles in which they differ from
+the bucket's centre: where one text isn't similar to the centre, a text similar
+to it has most of its own edits in common with it.  So copies of one text, each
+edited in its own way, aren't compared pair by pair either.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from chanlake.llm.shared import WordHashes, among, connected_components, read, saved, scrambled
 
@@ -157,6 +162,65 @@ def rare_shingles(docs: DataFrame, threshold: int) -> DataFrame:
     return common.select("doc_id", F.explode(F.slice("common", F.lit(1), left)["shingle"]).alias("shingle")).distinct()
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def _edits(left: pd.Series, right: pd.Series) -> pd.Series:
+    """The shingles that only one of two sets holds."""
+    return pd.Series([np.setxor1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), assume_unique=True)
+                      for a, b in zip(left, right)], dtype=object)
+
+
+def edited_texts(docs: DataFrame, near: DataFrame, threshold: int) -> DataFrame:
+    """near (doc_id, root, centre) with each text's edits against its centre.
+
+    apart and reach weigh them, so that a text is similar to its centre if
+    apart <= reach, and two texts of one centre are similar if twice the
+    edits they share, times 100 + threshold, are at least the sum of their aparts.
+    """
+    ids = near.select(F.explode(F.array("doc_id", "centre")).alias("id")).distinct()
+    sets = saved(among(docs, "doc_id", ids).mapInPandas(_sets, "doc_id long, shingles binary"), "sets")
+    centres = sets.select(F.col("doc_id").alias("centre"), F.col("shingles").alias("base"))
+    return near.join(sets, "doc_id").join(centres, "centre").select(
+        "doc_id", "root", "centre", _edits("shingles", "base").alias("edits"),
+        F.expr("length(shingles) div 8").alias("n"), F.expr(f"{100 - threshold} * (length(base) div 8)").alias("reach")
+    ).withColumn("apart", F.expr(f"{100 + threshold} * size(edits) - {100 - threshold} * n"))
+
+
+def alike_edited(edited: DataFrame, threshold: int) -> DataFrame:
+    """Pairs (a, b) of one centre and different roots that can be similar, though not both are similar to the centre.
+
+    Let a be the one that isn't.  Then b shares more than half of its edits
+    with a, give or take what their lengths differ.  The first edit they
+    share, in one order for all, has that many of either text's edits from
+    there on.  Edits that no such pair shares come first in that order, then
+    the rarest, so most texts have no edit left to be found by.
+    """
+    weight = 2 * (100 + threshold)
+    held = edited.select("doc_id", "root", "centre", "apart", "reach", F.xxhash64("edits").alias("set"), F.explode("edits").alias("edit"))
+    shared = (held.groupBy("centre", "edit")
+              .agg(F.count(F.lit(1)).alias("texts"), F.min("root").alias("lo"), F.max("root").alias("hi"),
+                   F.max(F.col("apart") - F.col("reach")).alias("farthest"))
+              .where("lo != hi and farthest > 0").select("centre", "edit", "texts"))
+    common = (held.join(shared, ["centre", "edit"]).groupBy("doc_id", "root", "centre", "apart", "reach", "set")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "edit"))).alias("common")))
+    placed = (common.select("*", F.size("common").alias("n"), F.posexplode("common").alias("place", "at"))
+              .select("doc_id", "root", "centre", "apart", "reach", F.col("at.edit").alias("edit"),
+                      (F.lit(weight) * (F.col("n") - F.col("place"))).alias("left")))
+    placed = saved(placed.where("left > apart + reach or (apart > reach and left >= apart - reach)"), "edits")
+    a = placed.where("apart > reach").alias("a")
+    b = placed.where("left > apart + reach").alias("b")
+    return (a.join(b, (F.col("a.centre") == F.col("b.centre")) & (F.col("a.edit") == F.col("b.edit"))
+                   & (F.col("a.root") != F.col("b.root"))
+                   & (F.least("a.left", "b.left") >= F.col("a.apart") + F.col("b.apart"))
+                   & ((F.col("b.apart") <= F.col("b.reach")) | (F.col("a.doc_id") < F.col("b.doc_id"))))
+            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+
+
+def _of_several_roots(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is held by texts of more than one root."""
+    mixed = rows.groupBy(key).agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi").select(key)
+    return rows.join(mixed, key)
+
+
 def near_duplicate_groups(documents: DataFrame, threshold: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by threshold percent or more.
 
@@ -193,25 +257,17 @@ def near_duplicate_groups(documents: DataFrame, threshold: int = 80) -> DataFram
     links = saved(_confirmed(docs, best, threshold), "links")
     roots = connected_components(links)
 
-    # Then what is still apart inside a bucket, found by rare shingles: in each
-    # shingle's group, all members outside the largest component against every
-    # member of another component.
-    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
-    placed = (members.join(roots.join(sizes, "root"), F.col("doc_id") == F.col("node"), "left")
-              .select("band", "doc_id", F.coalesce("root", "doc_id").alias("root"), F.coalesce("size", F.lit(1)).alias("size")))
-    apart = placed.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi").select("band")
-    unsettled = saved(placed.join(apart, "band").select("doc_id", "root", "size").distinct(), "open")
+    # Then what is still apart inside a bucket: texts that share a rare shingle
+    # with another component, first against the bucket's centre, then by their edits.
+    placed = members.join(roots, F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    unsettled = saved(_of_several_roots(placed, "band").select("doc_id", "root").distinct(), "open")
     rare = rare_shingles(among(docs, "doc_id", unsettled.select("doc_id")), threshold).join(unsettled, "doc_id")
-    rare = saved(rare, "rare")
-    mixed = (rare.groupBy("shingle").agg(F.max(F.struct("size", "root"))["root"].alias("main"), F.min("root").alias("lo"),
-                                         F.max("root").alias("hi")).where("lo != hi").select("shingle", "main"))
-    met = rare.join(mixed, "shingle").join(traits, "doc_id")
-    x, y = met.where("root != main").alias("x"), met.alias("y")
-    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") != F.col("y.root"))
-                   & ((F.col("y.root") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-                   & _can_be_similar("x", "y", threshold))
-            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    more = _confirmed(docs, saved(rest, "pairs"), threshold)
+    met = saved(_of_several_roots(saved(rare, "rare"), "shingle").select("doc_id", "root").distinct(), "met")
+    near = (_of_several_roots(members.join(met, "doc_id"), "band").join(centres, "band").where("doc_id != centre")
+            .select("doc_id", "root", "centre").distinct())
+    edited = saved(edited_texts(docs, saved(near, "near"), threshold), "edited")
+    more = (edited.where("apart <= reach").select(F.col("doc_id").alias("a"), F.col("centre").alias("b"))
+            .union(_confirmed(docs, saved(alike_edited(edited, threshold), "pairs"), threshold)))
     roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
     grouped = classes.join(roots, F.col("first_id") == F.col("node"), "left").select(

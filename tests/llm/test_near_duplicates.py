@@ -2,7 +2,7 @@
 
 import random
 
-from chanlake.llm.near_duplicates import near_duplicate_groups, rare_shingles
+from chanlake.llm.near_duplicates import alike_edited, edited_texts, near_duplicate_groups, rare_shingles
 from chanlake.llm.shared import connected_components
 
 SCHEMA = "doc_id long, text string, n_shingles string, component_id int"
@@ -59,6 +59,35 @@ def test_pages_of_one_template_are_not_compared(spark):
     assert found == {i: i % 5000 for i in pages}
 
 
+def test_copies_edited_in_their_own_way_are_not_compared(spark):
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(words, name, edits):
+        words = list(words)
+        for spot in rng.sample(range(150), edits):
+            words[spot] = f"{name}edit{spot}"
+        return words
+
+    texts = {0: base} | {i: edited(base, i, 5) for i in range(1, 200)} | {i: edited(base, i, 13) for i in range(200, 300)}
+    # similar to a copy, but not to the text that the copies were made from
+    texts |= {300 + i: edited(edited(texts[i], "more", 4), "most", 4) for i in range(1, 6)}
+    texts = {i: " ".join(words) for i, words in texts.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = all_pairs(texts)
+
+    near = docs.where("doc_id > 0").selectExpr("doc_id", "if(doc_id < 200, 0, doc_id) as root", "0L as centre")
+    pairs = {frozenset(r) for r in alike_edited(edited_texts(docs, near, 80), 80).collect()}
+    sets = {i: shingles(t) for i, t in texts.items()}
+    similar = {frozenset((a, b)) for a in range(200, 306) if a in sets and 100 * len(sets[a] & sets[0]) < 80 * len(sets[a] | sets[0])
+               for b in range(1, 306) if b in sets and b != a and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert similar and similar <= pairs
+    assert len(pairs) < 2 * len(texts)  # of 20,000 that share a rare shingle
+
+    found = near_duplicate_groups(docs).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     rows = [(None, "a b c", None, None), (3, "a b c", None, None), (3, "a b c", None, None), (9, "a b c", None, None)]
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
