@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from chanlake.llm.shared import WordHashes, among, connected_components, read, saved, scrambled
+from chanlake.llm.shared import WordHashes, among, connected_components, in_slices, read, saved, scrambled
 
 # 28 bands of 5 values miss a pair of similarity 0.8 about once in 70,000.
 BANDS, ROWS = 28, 5
@@ -74,7 +74,7 @@ def odd_sketch(shingles: np.ndarray) -> np.ndarray:
 
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = WordHashes()
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
             shingles = shingle_set(text, hashes)
@@ -89,14 +89,14 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = WordHashes()
-    for batch in batches:
+    for batch in in_slices(batches):
         yield pd.DataFrame({"doc_id": batch["doc_id"],
                             "shingles": [shingle_set(t, hashes).tobytes() for t in batch["text"]]})
 
 
 def _shingle_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     hashes = WordHashes()
-    for batch in batches:
+    for batch in in_slices(batches):
         yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_set(t, hashes).view(np.int64) for t in batch["text"]]})
 
 

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm.shared import among, read, saved
+from chanlake.llm.shared import among, in_slices, read, saved
 
 ORDER, SYMBOLS = 4, 39
 # The share of trusted texts that a language's threshold lets pass, and how
@@ -84,7 +84,7 @@ def grams(marked: str) -> np.ndarray:
 def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts of words (gram NULL) by batch, then those of runs of symbols (word NULL)."""
     runs = np.zeros(SYMBOLS ** ORDER, np.int64)
-    for batch in batches:
+    for batch in in_slices(batches):
         found = Counter()
         for text in batch["text"]:
             words, marked = split_words(text)
@@ -199,7 +199,7 @@ def perplexities(documents: DataFrame, trusted_ids: DataFrame, carried: Sequence
     @F.pandas_udf("cost double, n long, rare array<long>, times array<int>")
     def cost(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table, known = spelling.value, common.value
-        for texts in batches:
+        for texts in in_slices(batches):
             rows = []
             for text in texts:
                 words, marked = split_words(text or "")

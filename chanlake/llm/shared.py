@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,6 +37,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_slices(batches: Iterator[pd.DataFrame | pd.Series], rows: int = 1000) -> Iterator[pd.DataFrame | pd.Series]:
+    """The same rows in smaller batches, so a task never holds what it makes of a whole large one."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows]
+
+
 def ascii_lower(text: Column) -> Column:
     """text with A-Z lower-cased and every other character unchanged."""
     return F.translate(text, *LOWERED)
@@ -44,7 +52,7 @@ def ascii_lower(text: Column) -> Column:
 class WordHashes(dict):
     """64-bit hashes of words (bytes or text), remembered up to a fixed number of words."""
 
-    LIMIT = 1_000_000
+    LIMIT = 100_000
 
     def __missing__(self, word: bytes | str) -> int:
         if len(self) >= self.LIMIT:

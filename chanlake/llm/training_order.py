@@ -34,22 +34,9 @@ RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Ids are below 65,536, so two bytes hold one.
 DTYPE = np.dtype("u2")
-
-
-class WordIds(dict):
-    """What encode gives for words that follow a space, remembered up to a fixed number of words."""
-
-    LIMIT = 1_000_000
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.LIMIT:
-            self.clear()
-        ids = self[word] = self.encode(f" {word}")
-        return ids
+# Longer texts are encoded in pieces of about so many characters, as a list of ids takes far more memory than its text.
+PIECE = 100_000
+_GAP = re.compile(r"\S ")
 
 
 class Tokenizer:
@@ -61,29 +48,28 @@ class Tokenizer:
         if self.end >= 65_536:
             raise ValueError("token ids must fit two bytes")
         self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=known, special_tokens={})
-        self.words = WordIds(self._encode)
-        self.sizes = WordIds(lambda word: len(self.encoding.encode_ordinary(word)))
 
     def _encode(self, text: str) -> bytes:
         return array("H", self.encoding.encode_ordinary(text)).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The whole text's ids as bytes.
+    def _pieces(self, text: str) -> Iterator[str]:
+        """The text in pieces whose ids, one after the other, are the whole text's.
 
-        No token spans a space that follows a visible character, so words
-        are encoded one by one and remembered.
+        No token spans a space that follows a visible character.
         """
-        if re.search(r"\s ", text):
-            return self._encode(text)
-        first, *rest = text.split(" ")
-        return b"".join([self._encode(first), *map(self.words.__getitem__, rest)])
+        start = 0
+        while len(text) - start > PIECE and (gap := _GAP.search(text, start + PIECE - 1)):
+            yield text[start:gap.start() + 1]
+            start = gap.start() + 1
+        yield text[start:]
+
+    def encode(self, text: str) -> bytes:
+        """The whole text's ids as bytes."""
+        return b"".join(map(self._encode, self._pieces(text)))
 
     def count(self, text: str) -> int:
         """How many ids the whole text has."""
-        if re.search(r"\s ", text):
-            return len(self.encoding.encode_ordinary(text))
-        first, *rest = text.split(" ")
-        return len(self.encoding.encode_ordinary(first)) + sum(map(self.sizes.__getitem__, rest))
+        return sum(len(self.encoding.encode_ordinary(piece)) for piece in self._pieces(text))
 
     def decode(self, ids: np.ndarray) -> str:
         return self.encoding.decode(ids.tolist())
@@ -91,7 +77,7 @@ class Tokenizer:
 
 @lru_cache(maxsize=1)
 def tokenizer_of(ranks: bytes) -> Tokenizer:
-    """The tokenizer of these ranks, kept with its remembered words from one task to the next."""
+    """The tokenizer of these ranks, kept from one task to the next."""
     return Tokenizer(ranks)
 
 

@@ -2,7 +2,10 @@
 
 import random
 
-from chanlake.llm.near_duplicates import alike_edited, edited_texts, near_duplicate_groups, rare_shingles
+import pandas as pd
+
+from chanlake.llm.near_duplicates import (_sets, _shingle_lists, _signatures, alike_edited, edited_texts, near_duplicate_groups,
+                                         rare_shingles)
 from chanlake.llm.shared import connected_components
 
 SCHEMA = "doc_id long, text string, n_shingles string, component_id int"
@@ -88,6 +91,14 @@ def test_copies_edited_in_their_own_way_are_not_compared(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected
 
 
+def test_large_batches_are_worked_on_in_slices():
+    batch = pd.DataFrame({"doc_id": range(4500), "text": [f"a b{i} c" for i in range(4500)]})
+    for work in (_signatures, _sets, _shingle_lists):
+        slices = list(work(iter([batch, batch[:0], batch[:3]])))
+        assert max(map(len, slices)) <= 1000
+        assert [i for part in slices for i in part["doc_id"]] == [*range(4500), 0, 1, 2]
+
+
 def test_rows_without_an_id_and_repeated_rows(spark):
     rows = [(None, "a b c", None, None), (3, "a b c", None, None), (3, "a b c", None, None), (9, "a b c", None, None)]
     found = near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()

@@ -1,6 +1,7 @@
 """Token shards: exact round trip, order and resuming."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -33,6 +34,26 @@ def test_word_by_word_ids_equal_those_of_the_whole_text(tokenizer):
         assert tokenizer.encode(text) == tokenizer._encode(text), repr(text)
 
 
+def test_long_texts_are_encoded_in_pieces(tokenizer, monkeypatch):
+    rng = random.Random(3)
+    pieces = ["word", " ", " ", "  ", "\n", " \n", "don't", "12", "é", "!?", "\u00a0", "\x1c", "a b", "'s", "ÜNï"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 30))) for _ in range(2000)]
+    whole = [tokenizer._encode(text) for text in texts]
+    monkeypatch.setattr(order, "PIECE", 5)
+    assert any(len(list(tokenizer._pieces(text))) > 5 for text in texts)
+    assert [tokenizer.encode(text) for text in texts] == whole
+    assert [2 * tokenizer.count(text) for text in texts] == [len(ids) for ids in whole]
+
+
+def test_nothing_of_the_texts_stays_in_memory(tokenizer):
+    text = " ".join(f"w{i}" for i in range(50_000))
+    tracemalloc.start()
+    assert len(tokenizer.encode(text)) == 2 * tokenizer.count(text)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 100_000
+
+
 def test_round_trip(spark, tokenizer, tmp_path):
     rng = random.Random(2)
     texts = {i: " ".join(rng.choices(["alpha", "beta", "größe", "x\ny"], k=rng.randint(1, 300))) for i in range(300)}
